@@ -13,37 +13,54 @@ means the annotation plan runs once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.dedup import dedup_summary, keep_first
 from ledgerlens.operators.quarantine import REASON, annotate
-from ledgerlens.sources.raw import POSITION
 from ledgerlens.sources.schemas import LOAD_ORDER, TABLES
 from ledgerlens.warehouse import ACCEPTED, Warehouse
 
 
-def _load_table(wh: Warehouse, name: str) -> None:
-    spec = TABLES[name]
-    rows = wh.raw_with_position(name)
-    parents = {parent: wh.stored_clean(parent) for _, parent, _ in spec.references}
-    annotated = annotate(spec, rows, parents)
-    out = annotated.select(
-        *spec.column_names,
-        F.col(REASON),
-        F.col(REASON).isNull().alias(ACCEPTED),
-    )
-    wh.store(f"loaded/{name}", out, partition_by=[ACCEPTED])
+def load_table(wh: Warehouse, name: str) -> None:
+    """Load one table (and, first, any parent table not loaded yet)."""
+    key = f"loaded/{name}"
+    with wh.lock_for(key):
+        if wh.is_stored(key):
+            return
+        spec = TABLES[name]
+        for _, parent, _ in spec.references:
+            load_table(wh, parent)
+        rows = wh.raw_with_position(name)
+        parents = {parent: wh.stored_clean(parent) for _, parent, _ in spec.references}
+        annotated = annotate(spec, rows, parents)
+        out = annotated.select(
+            *spec.column_names,
+            F.col(REASON),
+            F.col(REASON).isNull().alias(ACCEPTED),
+        )
+        wh.store(key, out, partition_by=[ACCEPTED])
 
 
 def ensure_loaded(wh: Warehouse) -> None:
-    """Load all twelve tables into the warehouse's run folder once."""
-    with wh._lock:
-        for spec in LOAD_ORDER:
-            if not wh.is_stored(f"loaded/{spec.name}"):
-                _load_table(wh, spec.name)
+    """Load all twelve tables into the warehouse's run folder once.
+
+    Tables are submitted together; a table waits only for its own parents, so
+    independent tables (customers and products, usage and tickets, ...) load
+    side by side as concurrent Spark jobs.
+    """
+    if all(wh.is_stored(f"loaded/{spec.name}") for spec in LOAD_ORDER):
+        return
+    run_concurrently([lambda n=spec.name: load_table(wh, n) for spec in LOAD_ORDER])
+
+
+def run_concurrently(tasks, workers: int = 6) -> None:
+    """Run independent driver-side tasks (each submits its own Spark jobs) in threads."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
 
 
 def load_raw_tables(wh: Warehouse) -> DataFrame:
@@ -87,14 +104,31 @@ def raw_row_counts(wh: Warehouse) -> DataFrame:
 
 def ingest_dedup(wh: Warehouse) -> DataFrame:
     """Per table: rows read, rows kept after dropping repeated keys, repeated key values."""
-    parts = [
-        dedup_summary(spec.name, wh.raw_with_position(spec.name), spec.keys)
-        for spec in LOAD_ORDER
-    ]
+    parts = []
+    for spec in LOAD_ORDER:
+        rows = wh.annotated(spec.name)
+        totals = rows.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.coalesce(F.col(REASON) != "duplicate", F.lit(True))).alias("rows_kept"),
+        )
+        repeated = (
+            rows.groupBy(spec.primary_key)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
+        )
+        parts.append(
+            totals.crossJoin(repeated).select(
+                F.lit(spec.name).alias("table_name"), "rows_read", "rows_kept", "repeated_keys"
+            )
+        )
     return reduce(DataFrame.unionByName, parts)
 
 
 def deduplicated(wh: Warehouse, name: str) -> DataFrame:
-    """Raw rows after the dedup step only (no other rule applied)."""
-    spec = TABLES[name]
-    return keep_first(wh.raw_with_position(name), spec.keys).drop(POSITION)
+    """Raw rows after the dedup step only (no other rule applied).
+
+    Read from the stored load output, which keeps every raw row with its
+    reason, so the dedup is not computed twice.
+    """
+    rows = wh.annotated(name)
+    return rows.where(F.coalesce(F.col(REASON) != "duplicate", F.lit(True))).drop(REASON)

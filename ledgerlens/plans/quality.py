@@ -149,7 +149,7 @@ def validate_analytics(wh: Warehouse) -> DataFrame:
 def dq_duplicates(wh: Warehouse) -> DataFrame:
     """Rows minus distinct primary keys, per raw table as received."""
     parts = [
-        wh.raw(spec.name).agg(
+        wh.annotated(spec.name).agg(
             (F.count(F.lit(1)) - F.count_distinct(spec.primary_key)).alias("n")
         ).select(F.lit(f"duplicate_pk_{spec.name}").alias("check_name"), F.col("n").alias("violation_count"))
         for spec in S.LOAD_ORDER

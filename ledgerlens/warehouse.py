@@ -69,8 +69,15 @@ class Warehouse:
         self.run_dir = f"{base.rstrip('/')}/{self.run_id}"
         self._stored: dict[str, str] = {}
         self._schemas: dict[str, object] = {}
-        self._lock = threading.RLock()
         self._scalars: dict[str, object] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
+
+    def lock_for(self, key: str) -> threading.Lock:
+        """One lock per stored table: concurrent builders of the same table wait
+        for the first one; builders of different tables run side by side."""
+        with self._locks_guard:
+            return self._locks.setdefault(key, threading.Lock())
 
     # ----------------------------------------------------------------- raw
     def raw(self, name: str) -> DataFrame:
@@ -101,14 +108,14 @@ class Warehouse:
         return self.spark.read.schema(self._schemas[key]).parquet(self._stored[key])
 
     def stored_or_build(self, key: str, build: Callable[[], DataFrame], partition_by=None) -> DataFrame:
-        with self._lock:
+        with self.lock_for(key):
             if key not in self._stored:
                 self.store(key, build(), partition_by)
         return self.read_stored(key)
 
     def scalar(self, key: str, compute: Callable[[], object]) -> object:
         """A one-value result (a horizon month, a reference date) computed once per run."""
-        with self._lock:
+        with self.lock_for(f"scalar:{key}"):
             if key not in self._scalars:
                 self._scalars[key] = compute()
         return self._scalars[key]
@@ -126,6 +133,13 @@ class Warehouse:
         df = self.read_stored(f"loaded/{name}")
         return df.where(F.col(ACCEPTED)).drop(ACCEPTED, "quarantine_reason")
 
+    def annotated(self, name: str) -> DataFrame:
+        """Every raw row of ``name`` with its ``quarantine_reason`` (NULL = clean)."""
+        from ledgerlens.plans.load import ensure_loaded
+
+        ensure_loaded(self)
+        return self.read_stored(f"loaded/{name}").drop(ACCEPTED)
+
     def quarantined(self, name: str) -> DataFrame:
         from ledgerlens.plans.load import ensure_loaded
 
