@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import cohorts, health_reports, load, pipeline, quality, raw_profile
+from ledgerlens.plans import cohorts, health_reports, history, load, pipeline, quality, raw_profile, reconcile
 from ledgerlens.plans import revenue_reports as rev
 from ledgerlens.plans.ledger import active_months as _active_months
 from ledgerlens.plans.ledger import shared_snapshot
@@ -125,3 +125,8 @@ dq_duplicates = _job(quality.dq_duplicates, "Repeated primary keys in the raw ta
 dq_signal = _job(quality.dq_signal, "Churned customers use less and fail more payments.")
 validate_analytics = _job(quality.validate_analytics, "All model checks with pass flags.")
 validate_raw = _job(quality.validate_raw, "All raw checks with pass flags.")
+
+# ---------------------------------------------------------------- other
+invoice_reconcile = _job(reconcile.invoice_reconcile, "Invoice fields that differ from their repricing.")
+health_history = _job(history.health_history, "Health score and tier of each account as of every month.")
+tier_alerts = _job(history.tier_alerts, "Accounts whose risk tier changed from one month to the next.")
