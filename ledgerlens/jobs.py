@@ -16,6 +16,7 @@ from ledgerlens.plans import cohorts, health_reports, history, load, pipeline, q
 from ledgerlens.plans import revenue_reports as rev
 from ledgerlens.plans.ledger import active_months as _active_months
 from ledgerlens.plans.ledger import shared_snapshot
+from ledgerlens.streaming import usage_rollup
 from ledgerlens.warehouse import Warehouse, warehouse_for
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -130,3 +131,4 @@ validate_raw = _job(quality.validate_raw, "All raw checks with pass flags.")
 invoice_reconcile = _job(reconcile.invoice_reconcile, "Invoice fields that differ from their repricing.")
 health_history = _job(history.health_history, "Health score and tier of each account as of every month.")
 tier_alerts = _job(history.tier_alerts, "Accounts whose risk tier changed from one month to the next.")
+stream_usage_rollup = _job(usage_rollup.stream_usage_rollup, "Usage reports rolled up per month and product as they stream in.")

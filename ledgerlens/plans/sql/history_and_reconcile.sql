@@ -115,3 +115,19 @@ FROM (
                   ('discount', x.exp_discount, x.discount_amount_cents),
                   ('total', (x.subtotal_cents - x.discount_amount_cents + x.tax_cents)::BIGINT, x.total_cents)) f(field, expected_cents, actual_cents)
 ) WHERE expected_cents IS DISTINCT FROM actual_cents
+
+-- block: stream_usage_rollup
+SELECT month, product_id,
+  count(*) FILTER (WHERE NOT late AND k = 1) AS customers,
+  COALESCE(sum(sessions_count) FILTER (WHERE NOT late AND k = 1), 0) AS sessions_count,
+  COALESCE(sum(api_calls) FILTER (WHERE NOT late AND k = 1), 0) AS api_calls,
+  COALESCE(sum(report_views) FILTER (WHERE NOT late AND k = 1), 0) AS report_views,
+  count(*) FILTER (WHERE late) AS late_rows
+FROM (
+  SELECT *, created_at >= timezone('UTC', (month + INTERVAL 3 MONTH)::TIMESTAMP) AS late,
+    row_number() OVER (PARTITION BY customer_id, product_id, month,
+                       created_at >= timezone('UTC', (month + INTERVAL 3 MONTH)::TIMESTAMP)
+                       ORDER BY created_at, usage_id) AS k
+  FROM product_usage WHERE day(month) = 1
+)
+GROUP BY month, product_id
