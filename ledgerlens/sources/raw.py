@@ -29,14 +29,14 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_with_position(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The raw table plus ``_stored_position`` = (file name, row index in file).
+    """The raw table plus ``_stored_position`` = (file path, row index in file).
 
     Ordering by this struct is the stored order: files by name, rows in file
     order.
     """
     df = read_raw(spark, source_dir, name)
     position = F.struct(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.row_index").alias("row_index"),
     )
     return df.select(*df.columns, position.alias(POSITION))

@@ -50,13 +50,15 @@ def full_rows(name: str, rows: list[dict]) -> list[tuple]:
     return out
 
 
-def write_source(spark, tables: dict[str, list[dict]], with_base: bool = True) -> str:
+def write_source(spark, tables: dict[str, list[dict]], with_base: bool = True, skip: tuple[str, ...] = ()) -> str:
     folder = tempfile.mkdtemp(prefix="ledgerlens-src-")
     data = dict(tables)
     if with_base:
         data.setdefault("products", BASE_PRODUCTS)
         data.setdefault("plans", BASE_PLANS)
     for name, spec in TABLES.items():
+        if name in skip:
+            continue
         rows = full_rows(name, data.get(name, []))
         df = spark.createDataFrame(rows, spec.schema).coalesce(1)
         df.write.parquet(f"{folder}/{name}.parquet")
