@@ -69,11 +69,13 @@ HEALTH_COLUMNS = [
 def reference_month(wh: Warehouse) -> dt.date:
     """R: the greatest clean usage month (even if it is not a first of month)."""
 
+    full = wh.full
+
     def compute() -> dt.date | None:
-        row = wh.clean("product_usage").agg(F.max("month").alias("m")).first()
+        row = full.clean("product_usage").agg(F.max("month").alias("m")).first()
         return row["m"] if row is not None else None
 
-    return wh.scalar("reference_month", compute)
+    return full.scalar("reference_month", compute)
 
 
 # ---------------------------------------------------------------- inputs

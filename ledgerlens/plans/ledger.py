@@ -57,12 +57,14 @@ def core_subscriptions(wh: Warehouse) -> DataFrame:
 def horizon_month(wh: Warehouse) -> dt.date:
     """Month of the latest core cancellation, or the default horizon."""
 
+    full = wh.full
+
     def compute() -> dt.date:
-        row = core_subscriptions(wh).agg(F.max("canceled_at").alias("m")).first()
+        row = core_subscriptions(full).agg(F.max("canceled_at").alias("m")).first()
         latest = row["m"] if row is not None else None
-        return latest.replace(day=1) if latest is not None else wh.params.default_horizon
+        return latest.replace(day=1) if latest is not None else full.params.default_horizon
 
-    return wh.scalar("horizon_month", compute)
+    return full.scalar("horizon_month", compute)
 
 
 def covered_months(start: Column, cancel: Column, horizon: dt.date) -> Column:

@@ -72,7 +72,11 @@ def net_new_c() -> Column:
 
 
 def build_monthly_revenue_overview(wh: Warehouse) -> DataFrame:
-    ledger = wh.model("mrr_movement_report")
+    return overview_from_ledger(wh.model("mrr_movement_report"))
+
+
+def overview_from_ledger(ledger: DataFrame) -> DataFrame:
+    """The overview rows of the months present in ``ledger``."""
     seg = F.col("segment")
     cur = F.col("current_mrr_cents")
     extra = [sum_where((cur > 0) & (seg == s), cur).alias(f"{s}_c") for s, _ in SEGMENT_COLUMNS]

@@ -79,6 +79,11 @@ class Warehouse:
         with self._locks_guard:
             return self._locks.setdefault(key, threading.Lock())
 
+    @property
+    def full(self) -> "Warehouse":
+        """The unrestricted warehouse (a scoped view answers with its base)."""
+        return self
+
     # ----------------------------------------------------------------- raw
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
