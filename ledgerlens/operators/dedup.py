@@ -46,21 +46,3 @@ def keep_first(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
     """Rows that are first in stored order for every one of their keys."""
     flagged = flag_repeated_keys(rows, keys)
     return flagged.where(~F.col(DUPLICATE)).drop(DUPLICATE)
-
-
-def dedup_summary(table_name: str, rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """One row: rows_read, rows_kept, repeated_keys (first-column values seen twice or more)."""
-    pk = keys[0][0]
-    flagged = flag_repeated_keys(rows, keys)
-    totals = flagged.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~F.col(DUPLICATE)).alias("rows_kept"),
-    )
-    repeated = (
-        rows.groupBy(pk)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
-    )
-    return totals.crossJoin(repeated).select(
-        F.lit(table_name).alias("table_name"), "rows_read", "rows_kept", "repeated_keys"
-    )

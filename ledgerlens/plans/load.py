@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.quarantine import REASON, annotate
 from ledgerlens.sources.schemas import LOAD_ORDER, TABLES
 from ledgerlens.warehouse import ACCEPTED, Warehouse
+from ledgerlens.operators.scalars import beside
 
 
 def load_table(wh: Warehouse, name: str) -> None:
@@ -117,7 +118,7 @@ def ingest_dedup(wh: Warehouse) -> DataFrame:
             .agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
         )
         parts.append(
-            totals.crossJoin(repeated).select(
+            beside(totals, repeated).select(
                 F.lit(spec.name).alias("table_name"), "rows_read", "rows_kept", "repeated_keys"
             )
         )

@@ -14,10 +14,11 @@ parameter instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_start, truncating_div, usd, whole_months
+from ledgerlens.operators.sequence import sequenced
 from ledgerlens.warehouse import Warehouse
 
 
@@ -100,10 +101,15 @@ def subscription_sequence(subs: DataFrame) -> DataFrame:
     """Add ``sub_rank`` and ``prev_mrr_cents``: order of a customer's subscriptions.
 
     Order is (started_at, subscription_id) over all products of the customer.
+    Computed with ``sequenced`` so that a customer with a huge number of
+    subscriptions is spread over many tasks.
     """
-    w = Window.partitionBy("customer_id").orderBy("started_at", "subscription_id")
-    return subs.withColumn("sub_rank", F.row_number().over(w).cast("int")).withColumn(
-        "prev_mrr_cents", F.lag("mrr_cents").over(w)
+    return sequenced(
+        subs,
+        ["customer_id"],
+        [F.col("started_at"), F.col("subscription_id")],
+        rank="sub_rank",
+        previous={"mrr_cents": "prev_mrr_cents"},
     )
 
 

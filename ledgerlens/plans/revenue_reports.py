@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import pct, usd
 from ledgerlens.plans.overview import RETAINED_TYPES, SEGMENT_COLUMNS, bridge_aggs, churn_rate, grr, nrr
 from ledgerlens.warehouse import Warehouse
+from ledgerlens.operators.scalars import beside
 
 def _whole() -> Window:
     """The whole (already aggregated) result as one window frame."""
@@ -114,7 +115,7 @@ def retention_compounded(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("months_used"),
     )
     means = o.agg(F.avg("nrr_pct").alias("avg_nrr_pct"), F.avg("grr_pct").alias("avg_grr_pct"))
-    return means.crossJoin(compounded).select(
+    return beside(means, compounded).select(
         "avg_nrr_pct",
         "avg_grr_pct",
         F.when(F.col("_nrr_n") > 0, F.col("nrr_12m_pct")).alias("nrr_12m_pct"),
@@ -165,7 +166,7 @@ def waterfall_totals(wh: Warehouse, start_month=None, end_month=None) -> DataFra
     bounds = o.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     lo = F.lit(start_month) if start_month is not None else F.col("lo")
     hi = F.lit(end_month) if end_month is not None else F.col("hi")
-    ranged = o.crossJoin(bounds).where(F.col("month").between(lo, hi))
+    ranged = beside(o, bounds).where(F.col("month").between(lo, hi))
     totals = ranged.agg(
         F.first(lo).alias("start_month"),
         F.first(hi).alias("end_month"),
@@ -304,7 +305,7 @@ def churn_kpis(wh: Warehouse) -> DataFrame:
         F.col("churn_events") > 0, F.col("total_lost_mrr_usd") / F.col("churn_events")
     ).otherwise(F.lit(0.0))
     return (
-        rate.crossJoin(lost)
+        beside(rate, lost)
         .join(latest, how="left")
         .select(
             "avg_churn_rate_pct",
