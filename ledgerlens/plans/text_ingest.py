@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.plans.load import run_concurrently
 from ledgerlens.sources.raw import read_raw
 from ledgerlens.sources.schemas import LOAD_ORDER, TABLES
 from ledgerlens.sources.text import compare_by_position, read_csv_export, rows_equal_by_position, typed_from_text
@@ -26,13 +27,18 @@ def _reference(spark: SparkSession, reference_dir: str, name: str) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, csv_dir: str, reference_dir: str, typed_dir: str) -> DataFrame:
     """Load ``csv_dir/<table>.csv`` into ``typed_dir/<table>``; rows equal to the reference per table."""
-    parts = []
-    for spec in LOAD_ORDER:
-        typed = read_csv_export(spark, f"{csv_dir}/{spec.name}.csv", spec)
-        path = f"{typed_dir}/{spec.name}"
-        typed.write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path)
-        parts.append(rows_equal_by_position(stored, _reference(spark, reference_dir, spec.name), spec))
+
+    def write(name: str) -> None:
+        typed = read_csv_export(spark, f"{csv_dir}/{name}.csv", TABLES[name])
+        typed.write.mode("errorifexists").parquet(f"{typed_dir}/{name}")
+
+    run_concurrently([lambda n=spec.name: write(n) for spec in LOAD_ORDER])
+    parts = [
+        rows_equal_by_position(
+            spark.read.parquet(f"{typed_dir}/{spec.name}"), _reference(spark, reference_dir, spec.name), spec
+        )
+        for spec in LOAD_ORDER
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -11,16 +11,18 @@ Plan:
 
 * ``readStream`` over the report files (``maxFilesPerTrigger`` bounds a
   micro-batch); the lateness test is a row-local expression.
-* ``applyInPandasWithState`` keyed by (customer, product, month) keeps the
-  report currently counted for that key (one small row). When a better report
-  arrives — created earlier, or at the same instant with a smaller usage id —
-  the job emits the old report with weight −1 and the new one with weight +1,
-  so the result does not depend on how reports are split into micro-batches
-  or on their arrival order. Each key sees only its own rows, so state and
-  work per key stay bounded by the re-sends of one report. The state of a key
-  expires by event-time timeout once the watermark (on ``created_at``) passes
-  month + 3 months: later reports for that month can only be late, so state is
-  kept only for months within the lateness bound.
+* ``applyInPandasWithState`` keyed by customer keeps, for each (product,
+  month) of that customer still open, the report currently counted (a few
+  small entries: products × months within the lateness bound). When a better
+  report arrives — created earlier, or at the same instant with a smaller
+  usage id — the job emits the old report with weight −1 and the new one with
+  weight +1, so the result does not depend on how reports are split into
+  micro-batches or on their arrival order. An entry is dropped once the
+  watermark (on ``created_at``) passes its month + 3 months, since later
+  reports for that month can only be late; a customer's state expires by
+  event-time timeout when no entry is left open. A call handles one
+  customer's reports of one micro-batch, so work per call is bounded by that
+  customer's products and open months, never by the size of the data.
 * The chosen and late rows go to a parquet file sink, which commits each
   micro-batch exactly once through its metadata log; a restart from the
   checkpoint resumes after the last committed batch without double counting.
@@ -57,8 +59,10 @@ COUNTED_SCHEMA = T.StructType(
         T.StructField("report_views", T.LongType()),
     ]
 )
-STATE_SCHEMA = T.StructType(
+ENTRY = T.StructType(
     [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("month", T.DateType()),
         T.StructField("created_at", T.TimestampType()),
         T.StructField("usage_id", T.LongType()),
         T.StructField("sessions_count", T.LongType()),
@@ -66,7 +70,9 @@ STATE_SCHEMA = T.StructType(
         T.StructField("report_views", T.LongType()),
     ]
 )
+STATE_SCHEMA = T.StructType([T.StructField("open_reports", T.ArrayType(ENTRY))])
 VALUES = ("sessions_count", "api_calls", "report_views")
+OUT_COLUMNS = [f.name for f in COUNTED_SCHEMA.fields]
 
 # The per-key function runs in Python workers; shipping this module's code by
 # value means executors need only PySpark and pandas, not this package.
@@ -78,43 +84,55 @@ def _months_later(day: dt.date, months: int) -> dt.date:
     return dt.date(day.year + y, m + 1, 1)
 
 
+def _utc(value) -> pd.Timestamp:
+    t = pd.Timestamp(value)
+    return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
+
+
+def _ms(day: dt.date) -> int:
+    return int(pd.Timestamp(day, tz="UTC").timestamp() * 1000)
+
+
+def _num(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
 def _choose(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (customer, product, month): late rows, and changes of the counted report."""
+    """One customer's reports of a micro-batch: late rows, and changes of counted reports."""
     if state.hasTimedOut:
         state.remove()
         return
+    customer = key[0]
     rows = pd.concat(list(batches), ignore_index=True)
-    late = rows[rows["late"]].assign(weight=1)
-    out = [late]
-    fresh = rows[~rows["late"]]
-    if len(fresh):
-        best = fresh.sort_values(["created_at", "usage_id"], kind="mergesort").head(1)
-        b = best.iloc[0]
-        b_created = pd.Timestamp(b["created_at"])
-        if b_created.tzinfo is None:
-            b_created = b_created.tz_localize("UTC")
-        replace = True
-        if state.exists:
-            old = state.get
-            old_created = pd.Timestamp(old[0])
-            if old_created.tzinfo is None:
-                old_created = old_created.tz_localize("UTC")
-            replace = (b_created, int(b["usage_id"])) < (old_created, int(old[1]))
-            if replace:
-                retract = {"customer_id": key[0], "product_id": key[1], "month": key[2], "late": False,
-                           "weight": -1, "usage_id": old[1], "sessions_count": old[2],
-                           "api_calls": old[3], "report_views": old[4]}
-                out.append(pd.DataFrame([retract]))
-        if replace:
-            out.append(best.assign(weight=1))
-            state.update((b_created.to_pydatetime(), int(b["usage_id"]),
-                          *[None if pd.isna(b[c]) else int(b[c]) for c in VALUES]))
-            month = pd.Timestamp(key[2]).date()
-            expires = pd.Timestamp(_months_later(month, LATENESS_MONTHS), tz="UTC")
-            state.setTimeoutTimestamp(int(expires.timestamp() * 1000))
-    result = pd.concat([o for o in out if len(o)], ignore_index=True) if any(len(o) for o in out) else None
-    if result is not None:
-        yield result[[f.name for f in COUNTED_SCHEMA.fields]]
+    open_reports = {}
+    if state.exists:
+        for e in state.get[0] or []:
+            open_reports[(int(e[0]), e[1])] = e
+    out = []
+    for r in rows[rows["late"]].itertuples(index=False):
+        out.append((customer, r.product_id, r.month, True, 1, r.usage_id,
+                    _num(r.sessions_count), _num(r.api_calls), _num(r.report_views)))
+    fresh = rows[~rows["late"]].sort_values(["product_id", "month", "created_at", "usage_id"], kind="mergesort")
+    for r in fresh.drop_duplicates(["product_id", "month"], keep="first").itertuples(index=False):
+        k = (int(r.product_id), pd.Timestamp(r.month).date())
+        old = open_reports.get(k)
+        created = _utc(r.created_at)
+        if old is not None and (created, int(r.usage_id)) >= (_utc(old[2]), int(old[3])):
+            continue
+        if old is not None:
+            out.append((customer, k[0], k[1], False, -1, old[3], old[4], old[5], old[6]))
+        values = (_num(r.sessions_count), _num(r.api_calls), _num(r.report_views))
+        out.append((customer, k[0], k[1], False, 1, int(r.usage_id), *values))
+        open_reports[k] = (k[0], k[1], created.to_pydatetime(), int(r.usage_id), *values)
+    watermark = state.getCurrentWatermarkMs()
+    still_open = [e for (p, m), e in open_reports.items() if _ms(_months_later(m, LATENESS_MONTHS)) > watermark]
+    if still_open:
+        state.update((still_open,))
+        state.setTimeoutTimestamp(max(_ms(_months_later(e[1], LATENESS_MONTHS)) for e in still_open))
+    elif state.exists:
+        state.remove()
+    if out:
+        yield pd.DataFrame(out, columns=OUT_COLUMNS)
 
 
 def usage_reports(stream: DataFrame) -> DataFrame:
@@ -156,7 +174,7 @@ def start_rollup_stream(
     chosen = (
         usage_reports(stream)
         .withWatermark("created_at", watermark_delay)
-        .groupBy("customer_id", "product_id", "month")
+        .groupBy("customer_id")
         .applyInPandasWithState(
             _choose,
             outputStructType=COUNTED_SCHEMA,

@@ -109,6 +109,16 @@ class Warehouse:
         self._schemas[key] = df.schema
         return path
 
+    def share_loaded(self, other: "Warehouse") -> None:
+        """Use ``other``'s loaded tables (same raw exports) instead of loading again.
+
+        Only the paths are shared; this warehouse still writes its own models.
+        """
+        for key in list(other._stored):
+            if key.startswith("loaded/"):
+                self._stored[key] = other._stored[key]
+                self._schemas[key] = other._schemas[key]
+
     def read_stored(self, key: str) -> DataFrame:
         return self.spark.read.schema(self._schemas[key]).parquet(self._stored[key])
 
