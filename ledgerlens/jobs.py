@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import cohorts, health_reports, history, load, pipeline, quality, raw_profile, reconcile
+from ledgerlens.plans import cohorts, health_reports, history, load, operations, pipeline, quality, raw_profile, reconcile
 from ledgerlens.plans import revenue_reports as rev
 from ledgerlens.plans.ledger import active_months as _active_months
 from ledgerlens.plans.ledger import shared_snapshot
@@ -132,3 +132,5 @@ invoice_reconcile = _job(reconcile.invoice_reconcile, "Invoice fields that diffe
 health_history = _job(history.health_history, "Health score and tier of each account as of every month.")
 tier_alerts = _job(history.tier_alerts, "Accounts whose risk tier changed from one month to the next.")
 stream_usage_rollup = _job(usage_rollup.stream_usage_rollup, "Usage reports rolled up per month and product as they stream in.")
+quarantine_summary = _job(operations.quarantine_summary, "Rejected raw rows per table and reason.")
+payment_recovery = _job(operations.payment_recovery, "Failed payments later recovered, per month and method.")

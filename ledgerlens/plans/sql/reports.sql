@@ -402,3 +402,22 @@ UNION ALL SELECT 'churn_risk_segments', count(*) FROM churn_risk_segments
 -- block: model_row_counts
 -- needs: build_all
 SELECT * FROM build_all
+
+-- block: quarantine_summary
+-- needs: load_raw_tables, ingest_quarantine
+SELECT q.table_name, q.reason, count(*) AS rows_rejected,
+  ((2 * count(*)::HUGEINT * 10000 + max(l.rows_read)) // (2 * max(l.rows_read)))::DOUBLE / 100 AS pct_of_table
+FROM ingest_quarantine q JOIN load_raw_tables l USING (table_name)
+GROUP BY q.table_name, q.reason
+
+-- block: payment_recovery
+-- needs: payments_clean
+SELECT date_trunc('month', timezone('UTC', f.attempted_at))::DATE AS month, f.payment_method,
+  count(*) AS failed_attempts,
+  count(*) FILTER (WHERE s.last_ok > f.attempted_at) AS recovered_attempts,
+  ((2 * (count(*) FILTER (WHERE s.last_ok > f.attempted_at))::HUGEINT * 1000 + count(*)) // (2 * count(*)))::DOUBLE / 10 AS recovery_rate_pct,
+  avg((epoch_us(s.last_ok) - epoch_us(f.attempted_at)) / 86400000000.0) FILTER (WHERE s.last_ok > f.attempted_at) AS avg_days_to_recover
+FROM payments_clean f
+LEFT JOIN (SELECT invoice_id, max(attempted_at) AS last_ok FROM payments_clean WHERE status = 'succeeded' GROUP BY 1) s USING (invoice_id)
+WHERE f.status = 'failed'
+GROUP BY 1, 2
