@@ -33,7 +33,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import EXACT, divide_rounded, month_start, usd, whole_months
+from ledgerlens.functions.columns import EXACT, divide_rounded, usd, whole_months
 from ledgerlens.plans.ledger import core_subscriptions
 from ledgerlens.warehouse import Warehouse
 
