@@ -22,9 +22,22 @@ def usd(cents: Column | str) -> Column:
 
 
 def month_start(d: Column | str) -> Column:
-    """First day of the month of a date or timestamp, as a DATE."""
+    """First day of the month of a DATE."""
     c = F.col(d) if isinstance(d, str) else d
-    return F.trunc(c.cast("date"), "month")
+    return F.trunc(c, "month")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_midnight(d: Column) -> Column:
+    """Midnight UTC at the start of a DATE, as a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.unix_date(d).cast("long") * MICROS_PER_DAY)
 
 
 def whole_months(start: Column, end: Column) -> Column:

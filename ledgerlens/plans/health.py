@@ -33,7 +33,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import EXACT, divide_rounded, usd, whole_months
+from ledgerlens.functions.columns import EXACT, divide_rounded, usd, utc_midnight, whole_months
 from ledgerlens.plans.ledger import core_subscriptions
 from ledgerlens.warehouse import Warehouse
 
@@ -224,7 +224,7 @@ def build_customer_health_scores(wh: Warehouse) -> DataFrame:
     recent = F.col("month") > F.add_months(r, -3)
     prior = (F.col("month") > F.add_months(r, -6)) & (F.col("month") <= F.add_months(r, -3))
     invoices = wh.clean("invoices").where(F.col("billing_period_start") > F.add_months(r, -6))
-    since = F.lit(R - dt.timedelta(days=90)).cast("timestamp")
+    since = utc_midnight(F.lit(R - dt.timedelta(days=90)))
     tickets = wh.clean("support_tickets").where(F.col("opened_at") > since)
     inputs = (
         latest_active.join(first_start, "customer_id", "left")

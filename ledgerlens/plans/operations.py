@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import pct
+from ledgerlens.functions.columns import pct, utc_date
 from ledgerlens.operators.quarantine import REASON
 from ledgerlens.operators.scalars import beside
 from ledgerlens.sources.schemas import LOAD_ORDER
@@ -52,7 +52,7 @@ def payment_recovery(wh: Warehouse) -> DataFrame:
     failed = payments.where(F.col("status") == "failed").join(success, "invoice_id", "left")
     recovered = F.col("last_success_at") > F.col("attempted_at")
     days = (F.unix_micros(F.col("last_success_at")) - F.unix_micros(F.col("attempted_at"))) / 86_400_000_000
-    per = failed.groupBy(F.trunc(F.col("attempted_at").cast("date"), "month").alias("month"), "payment_method").agg(
+    per = failed.groupBy(F.trunc(utc_date(F.col("attempted_at")), "month").alias("month"), "payment_method").agg(
         F.count(F.lit(1)).alias("failed_attempts"),
         F.count_if(recovered).alias("recovered_attempts"),
         F.avg(F.when(recovered, days)).alias("avg_days_to_recover"),

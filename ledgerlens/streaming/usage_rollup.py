@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerlens.functions.columns import utc_midnight
 from ledgerlens.sources.schemas import PRODUCT_USAGE
 
 LATENESS_MONTHS = 3
@@ -142,7 +143,7 @@ def usage_reports(stream: DataFrame) -> DataFrame:
         F.col("customer_id"),
         F.col("product_id"),
         month,
-        (F.col("created_at") >= F.add_months(month, LATENESS_MONTHS).cast("timestamp")).alias("late"),
+        (F.col("created_at") >= utc_midnight(F.add_months(month, LATENESS_MONTHS))).alias("late"),
         F.col("usage_id"),
         F.col("sessions_count").cast("long"),
         F.col("api_calls").cast("long"),
