@@ -16,7 +16,7 @@ Text columns keep their spaces and case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,9 @@ def read_csv_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFram
 
     Adds ``source_row``: the row's 0-based position in its file. Quoted
     fields may hold commas, quotes and line breaks, so each file is read
-    whole (``multiLine``); the position comes from the order within the file.
+    whole by one task (``multiLine``), and its rows get consecutive ids; the
+    position is the row's id minus the smallest id of its file (a one-row-per-
+    file aggregate joined back), so no sort or window is needed.
     """
     text_schema = T.StructType([T.StructField(c.name, T.StringType()) for c in spec.columns])
     raw = (
@@ -80,8 +82,8 @@ def read_csv_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFram
         .csv(path)
         .select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     )
-    in_file = Window.partitionBy("_file").orderBy("_seq")
-    positioned = raw.withColumn("source_row", (F.row_number().over(in_file) - 1).cast("long"))
+    firsts = raw.groupBy("_file").agg(F.min("_seq").alias("_first"))
+    positioned = raw.join(firsts, "_file").withColumn("source_row", F.col("_seq") - F.col("_first"))
     return typed_from_text(positioned, spec, keep=("source_row",))
 
 
