@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import cohorts, health_reports, history, load, operations, pipeline, quality, raw_profile, reconcile
+from ledgerlens.plans import build, cohorts, health_reports, history, load, operations, quality, raw_profile, reconcile
 from ledgerlens.plans import revenue_reports as rev
 from ledgerlens.plans.ledger import active_months as _active_months
 from ledgerlens.plans.ledger import shared_snapshot
@@ -51,8 +51,8 @@ customer_health_scores = _model("customer_health_scores", "Weighted health score
 churn_risk_segments = _model("churn_risk_segments", "Risk tier, flags and action per scored customer.")
 active_months = _job(_active_months, "Every core subscription expanded into its covered months.")
 mrr_monthly_snapshot = _job(shared_snapshot, "The subscription that defines each customer-month's MRR.")
-build_all = _job(pipeline.build_all, "Build all eight models; row count per model.")
-model_row_counts = _job(pipeline.model_row_counts, "Row count of every stored model.")
+build_all = _job(build.build_all, "Build all eight models; row count per model.")
+model_row_counts = _job(build.model_row_counts, "Row count of every stored model.")
 
 # ------------------------------------------------------------- revenue
 kpi_latest = _job(rev.kpi_latest, "Latest month's KPIs and their change.")

@@ -1,7 +1,7 @@
 """Where raw, clean and model tables live during a run.
 
 A ``Warehouse`` pairs a folder of raw exports with a store folder. The loader
-writes the clean tables there and the pipeline writes the stored models there;
+writes the clean tables there and the model build writes the stored models there;
 every downstream model and report reads the stored parquet, so each result is
 computed once per run and its lineage is cut at every stored table (a lost
 executor recomputes from the last stored table, not from the raw exports).

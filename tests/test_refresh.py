@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ledgerlens.plans.models import MODEL_ORDER
-from ledgerlens.plans.pipeline import build_all
+from ledgerlens.plans.build import build_all
 from ledgerlens.plans.refresh import full_rebuilds, refresh_models, rows_different
 from ledgerlens.warehouse import Warehouse
 from tests.builders import write_source
