@@ -72,7 +72,6 @@ ENTRY = T.StructType(
     ]
 )
 STATE_SCHEMA = T.StructType([T.StructField("open_reports", T.ArrayType(ENTRY))])
-VALUES = ("sessions_count", "api_calls", "report_views")
 OUT_COLUMNS = [f.name for f in COUNTED_SCHEMA.fields]
 
 # The per-key function runs in Python workers; shipping this module's code by

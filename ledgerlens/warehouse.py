@@ -173,9 +173,23 @@ _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
+def _registry_key(spark: SparkSession, source_dir: str) -> tuple[int, str]:
+    return (id(spark.sparkContext._jsc), os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
+
+
+def new_run(spark: SparkSession, source_dir: str) -> None:
+    """Start a new run for ``source_dir``: the next job loads the exports again.
+
+    Use it when the exports in the folder were replaced during a long-lived
+    session; earlier runs' folders are left as they are.
+    """
+    with _REGISTRY_LOCK:
+        _WAREHOUSES.pop(_registry_key(spark, source_dir), None)
+
+
 def warehouse_for(spark: SparkSession, source_dir: str, params: Params = DEFAULT) -> Warehouse:
     """The session's warehouse over ``source_dir``: loaded and built at most once."""
-    key = (id(spark.sparkContext._jsc), os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
+    key = _registry_key(spark, source_dir)
     with _REGISTRY_LOCK:
         wh = _WAREHOUSES.get(key)
         if wh is None or wh.params != params:
