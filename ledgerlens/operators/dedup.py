@@ -4,12 +4,13 @@ The source system inserts rows in file order and ignores any row whose key is
 already taken, so a repeated key keeps its first stored row — even when a later
 row is a newer version of the record.
 
-Plan shape: for every key, one aggregation ``min(position)`` per key value
-(partial aggregation on the map side, so a key repeated millions of times
-collapses before the shuffle), then an equi-join of the rows back to their
-key's first position. The join side holding the rows may be skewed; adaptive
-execution splits skewed partitions of that side. No window over the key is
-used: a window would pull every copy of a hot key into one task.
+Plan shape: for every key, one aggregation of (count, ``min(position)``) per
+key value — partial aggregation on the map side, so a key repeated millions
+of times collapses before the shuffle — keeping only values stored more than
+once. That set is joined back to the rows; it is normally small and is then
+broadcast (after its size is checked), so the rows are never shuffled. No
+window over the key is used: a window would pull every copy of a hot key
+into one task.
 """
 
 from __future__ import annotations
@@ -17,29 +18,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import join_measured, measure
 from ledgerlens.sources.raw import POSITION
 
 DUPLICATE = "_is_duplicate"
 
 
-def flag_repeated_keys(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """Add ``_is_duplicate``: the row's value of some key was stored earlier.
+def repeated_key_sets(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> list[DataFrame]:
+    """Per key: the values stored more than once, with their first position."""
+    return [
+        rows.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min(POSITION).alias(f"_first_position_{i}"))
+        .where(F.col("_copies") > 1)
+        .drop("_copies")
+        for i, key in enumerate(keys)
+    ]
 
-    ``rows`` must carry the ``_stored_position`` column. Rows whose key value is
-    NULL never count as duplicates (NULL keys are rejected by other rules).
-    """
+
+def apply_repeated(
+    rows: DataFrame, keys: tuple[tuple[str, ...], ...], measured: list[tuple[DataFrame, int]]
+) -> DataFrame:
+    """Join the measured repeated-key sets back and add ``_is_duplicate``."""
     out = rows
     flags = []
-    for i, key in enumerate(keys):
-        first = f"_first_position_{i}"
-        firsts = rows.groupBy(*key).agg(F.min(POSITION).alias(first))
-        out = out.join(firsts, list(key), "left")
-        flags.append(F.coalesce(F.col(POSITION) != F.col(first), F.lit(False)))
+    for i, (key, side) in enumerate(zip(keys, measured)):
+        out = join_measured(out, side, list(key), "left")
+        flags.append(F.coalesce(F.col(POSITION) != F.col(f"_first_position_{i}"), F.lit(False)))
     flag = flags[0]
     for f in flags[1:]:
         flag = flag | f
-    firsts_cols = [f"_first_position_{i}" for i in range(len(keys))]
-    return out.withColumn(DUPLICATE, flag).drop(*firsts_cols)
+    return out.withColumn(DUPLICATE, flag).drop(*[f"_first_position_{i}" for i in range(len(keys))])
+
+
+def flag_repeated_keys(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
+    """Add ``_is_duplicate``: the row's value of some key was stored earlier.
+
+    ``rows`` must carry the ``_stored_position`` column. Rows whose key value is
+    NULL never count as duplicates (NULL keys are rejected by other rules).
+    Only key values that occur more than once are joined back — normally a
+    small set, broadcast after its size is checked — so the rows themselves
+    are not shuffled.
+    """
+    return apply_repeated(rows, keys, measure(repeated_key_sets(rows, keys)))
 
 
 def keep_first(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:

@@ -10,8 +10,10 @@ Each raw row gets ``reason`` = the first rule it breaks, in this order:
    parent table.
 
 ``reason`` is NULL for rows that load. All rules except the reference check are
-row-local expressions. References are left joins against the parent's clean
-key column, which is unique, so a join never multiplies rows.
+row-local expressions. For a reference, the distinct referenced values are
+compared with the parent's clean keys (key sets only), and the few values
+that have no parent are joined back to the rows — broadcast after a size
+check — so the rows are not shuffled for it.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.dedup import DUPLICATE, flag_repeated_keys
+from ledgerlens.operators.dedup import DUPLICATE, apply_repeated, repeated_key_sets
+from ledgerlens.operators.joins import join_measured, measure
 from ledgerlens.sources.schemas import TableSpec
 
 REASON = "quarantine_reason"
@@ -64,15 +67,21 @@ def annotate(spec: TableSpec, rows: DataFrame, clean_parents: dict[str, DataFram
 
     ``clean_parents`` maps each referenced table name to its clean rows.
     """
-    out = flag_repeated_keys(rows, spec.keys)
-    orphan_flags = []
+    dedup_sets = repeated_key_sets(rows, spec.keys)
+    absent_sets = []
     for i, (column, parent, parent_column) in enumerate(spec.references):
-        ref, found = f"_ref_{i}", f"_found_{i}"
-        keys = clean_parents[parent].select(
-            F.col(parent_column).alias(ref), F.lit(True).alias(found)
-        )
-        out = out.join(keys, out[column] == keys[ref], "left").drop(ref)
-        orphan_flags.append(F.col(column).isNotNull() & F.col(found).isNull())
+        ref = f"_ref_{i}"
+        referenced = rows.select(F.col(column).alias(ref)).where(F.col(ref).isNotNull()).distinct()
+        parent_keys = clean_parents[parent].select(F.col(parent_column).alias(ref))
+        absent = referenced.join(parent_keys, ref, "left_anti").withColumn(f"_missing_{i}", F.lit(True))
+        absent_sets.append(absent)
+    measured = measure(dedup_sets + absent_sets)
+    out = apply_repeated(rows, spec.keys, measured[: len(dedup_sets)])
+    orphan_flags = []
+    for i, ((column, _, _), side) in enumerate(zip(spec.references, measured[len(dedup_sets):])):
+        absent = side[0]
+        out = join_measured(out, side, out[column] == absent[f"_ref_{i}"], "left").drop(f"_ref_{i}")
+        orphan_flags.append(F.coalesce(F.col(f"_missing_{i}"), F.lit(False)))
     reason = (
         F.when(F.col(DUPLICATE), F.lit("duplicate"))
         .when(not_null_violation(spec), F.lit("not_null"))
@@ -80,5 +89,5 @@ def annotate(spec: TableSpec, rows: DataFrame, clean_parents: dict[str, DataFram
         .when(check_violation(spec), F.lit("check"))
         .when(_any(orphan_flags), F.lit("orphan"))
     )
-    helper = [DUPLICATE] + [f"_found_{i}" for i in range(len(spec.references))]
+    helper = [DUPLICATE] + [f"_missing_{i}" for i in range(len(spec.references))]
     return out.withColumn(REASON, reason).drop(*helper)
