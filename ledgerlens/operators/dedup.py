@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import join_measured, measure
+from ledgerlens.operators.joins import join_measured
 from ledgerlens.sources.raw import POSITION
 
 DUPLICATE = "_is_duplicate"
@@ -48,21 +48,3 @@ def apply_repeated(
     for f in flags[1:]:
         flag = flag | f
     return out.withColumn(DUPLICATE, flag).drop(*[f"_first_position_{i}" for i in range(len(keys))])
-
-
-def flag_repeated_keys(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """Add ``_is_duplicate``: the row's value of some key was stored earlier.
-
-    ``rows`` must carry the ``_stored_position`` column. Rows whose key value is
-    NULL never count as duplicates (NULL keys are rejected by other rules).
-    Only key values that occur more than once are joined back — normally a
-    small set, broadcast after its size is checked — so the rows themselves
-    are not shuffled.
-    """
-    return apply_repeated(rows, keys, measure(repeated_key_sets(rows, keys)))
-
-
-def keep_first(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """Rows that are first in stored order for every one of their keys."""
-    flagged = flag_repeated_keys(rows, keys)
-    return flagged.where(~F.col(DUPLICATE)).drop(DUPLICATE)

@@ -62,10 +62,14 @@ def check_violation(spec: TableSpec) -> Column:
     return _any(conds)
 
 
-def annotate(spec: TableSpec, rows: DataFrame, clean_parents: dict[str, DataFrame]) -> DataFrame:
+def annotate(
+    spec: TableSpec, rows: DataFrame, clean_parents: dict[str, DataFrame]
+) -> tuple[DataFrame, list[DataFrame]]:
     """Raw rows (with stored position) plus ``reason``; NULL reason = clean row.
 
     ``clean_parents`` maps each referenced table name to its clean rows.
+    Returns the annotated rows and the persisted side sets they join; the
+    caller unpersists those once the rows are written.
     """
     dedup_sets = repeated_key_sets(rows, spec.keys)
     absent_sets = []
@@ -90,4 +94,4 @@ def annotate(spec: TableSpec, rows: DataFrame, clean_parents: dict[str, DataFram
         .when(_any(orphan_flags), F.lit("orphan"))
     )
     helper = [DUPLICATE] + [f"_missing_{i}" for i in range(len(spec.references))]
-    return out.withColumn(REASON, reason).drop(*helper)
+    return out.withColumn(REASON, reason).drop(*helper), [side for side, _ in measured]

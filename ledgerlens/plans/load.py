@@ -36,13 +36,17 @@ def load_table(wh: Warehouse, name: str) -> None:
             load_table(wh, parent)
         rows = wh.raw_with_position(name)
         parents = {parent: wh.stored_clean(parent) for _, parent, _ in spec.references}
-        annotated = annotate(spec, rows, parents)
+        annotated, sides = annotate(spec, rows, parents)
         out = annotated.select(
             *spec.column_names,
             F.col(REASON),
             F.col(REASON).isNull().alias(ACCEPTED),
         )
-        wh.store(key, out, partition_by=[ACCEPTED])
+        try:
+            wh.store(key, out, partition_by=[ACCEPTED])
+        finally:
+            for side in sides:
+                side.unpersist()
 
 
 def ensure_loaded(wh: Warehouse) -> None:

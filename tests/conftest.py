@@ -19,6 +19,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("ledgerlens-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
     )
     for key, value in SESSION_CONF.items():
