@@ -104,6 +104,12 @@ def test_ledger_matches_brute_force(spark, seed):
         for r in build_mrr_movement_report(wh).collect()
     }
     assert got == brute_force_ledger(subs)
+    # law of the ledger: per customer, the changes add up to the last current MRR
+    changes, last = {}, {}
+    for (cust, month), (_, _, cur, prev, _) in sorted(got.items()):
+        changes[cust] = changes.get(cust, 0) + cur - prev
+        last[cust] = cur
+    assert changes == last
 
 
 def test_hand_made_cases(spark):
