@@ -98,32 +98,42 @@ def _num(v):
 
 
 def _choose(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One customer's reports of a micro-batch: late rows, and changes of counted reports."""
+    """One customer's reports of a micro-batch: late rows, and changes of counted reports.
+
+    Walks the rows once with plain tuples (a customer has a handful of reports
+    per batch), keeping the best report per (product, month).
+    """
     if state.hasTimedOut:
         state.remove()
         return
     customer = key[0]
-    rows = pd.concat(list(batches), ignore_index=True)
     open_reports = {}
     if state.exists:
         for e in state.get[0] or []:
             open_reports[(int(e[0]), e[1])] = e
     out = []
-    for r in rows[rows["late"]].itertuples(index=False):
-        out.append((customer, r.product_id, r.month, True, 1, r.usage_id,
-                    _num(r.sessions_count), _num(r.api_calls), _num(r.report_views)))
-    fresh = rows[~rows["late"]].sort_values(["product_id", "month", "created_at", "usage_id"], kind="mergesort")
-    for r in fresh.drop_duplicates(["product_id", "month"], keep="first").itertuples(index=False):
-        k = (int(r.product_id), pd.Timestamp(r.month).date())
+    best = {}
+    for batch in batches:
+        for product, month, late, usage_id, sessions, api, views, created in zip(
+            batch["product_id"], batch["month"], batch["late"], batch["usage_id"],
+            batch["sessions_count"], batch["api_calls"], batch["report_views"], batch["created_at"],
+        ):
+            values = (_num(sessions), _num(api), _num(views))
+            if late:
+                out.append((customer, int(product), month, True, 1, int(usage_id), *values))
+                continue
+            k = (int(product), pd.Timestamp(month).date())
+            rank = (_utc(created), int(usage_id))
+            if k not in best or rank < best[k][0]:
+                best[k] = (rank, values)
+    for k, ((created, usage_id), values) in best.items():
         old = open_reports.get(k)
-        created = _utc(r.created_at)
-        if old is not None and (created, int(r.usage_id)) >= (_utc(old[2]), int(old[3])):
+        if old is not None and (created, usage_id) >= (_utc(old[2]), int(old[3])):
             continue
         if old is not None:
             out.append((customer, k[0], k[1], False, -1, old[3], old[4], old[5], old[6]))
-        values = (_num(r.sessions_count), _num(r.api_calls), _num(r.report_views))
-        out.append((customer, k[0], k[1], False, 1, int(r.usage_id), *values))
-        open_reports[k] = (k[0], k[1], created.to_pydatetime(), int(r.usage_id), *values)
+        out.append((customer, k[0], k[1], False, 1, usage_id, *values))
+        open_reports[k] = (k[0], k[1], created.to_pydatetime(), usage_id, *values)
     watermark = state.getCurrentWatermarkMs()
     still_open = [e for (p, m), e in open_reports.items() if _ms(_months_later(m, LATENESS_MONTHS)) > watermark]
     if still_open:
