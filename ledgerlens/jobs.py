@@ -134,3 +134,4 @@ tier_alerts = _job(history.tier_alerts, "Accounts whose risk tier changed from o
 stream_usage_rollup = _job(usage_rollup.stream_usage_rollup, "Usage reports rolled up per month and product as they stream in.")
 quarantine_summary = _job(operations.quarantine_summary, "Rejected raw rows per table and reason.")
 payment_recovery = _job(operations.payment_recovery, "Failed payments later recovered, per month and method.")
+discount_cost_by_month = _job(operations.discount_cost_by_month, "Discounts granted per billing month and discount type.")

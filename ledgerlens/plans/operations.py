@@ -1,4 +1,4 @@
-"""Operational reports: load health and payment recovery.
+"""Operational reports: load health, payment recovery and discount cost.
 
 ``quarantine_summary`` counts rejected raw rows per table and reason — the
 figure a data team watches after every load. ``payment_recovery`` measures
@@ -6,6 +6,9 @@ dunning: of the failed payment attempts of a month and method, how many were
 followed by a successful attempt on the same invoice, and how fast. Both are
 grouped aggregations; recovery joins each failed attempt to its invoice's
 latest success (one row per invoice), so no attempt is paired with another.
+``discount_cost_by_month`` sums the discounts granted on invoices per billing
+month and discount type, joining each invoice to its subscription's discount
+(one row per subscription, one per discount).
 """
 
 from __future__ import annotations
@@ -65,3 +68,32 @@ def payment_recovery(wh: Warehouse) -> DataFrame:
         pct(F.col("recovered_attempts"), F.col("failed_attempts"), 1).alias("recovery_rate_pct"),
         "avg_days_to_recover",
     )
+
+
+def discount_cost_by_month(wh: Warehouse) -> DataFrame:
+    """Per billing month and discount type: discounted invoices, customers and discount given."""
+    subs = wh.clean("subscriptions").select("subscription_id", "discount_id")
+    discounts = wh.clean("discounts").select("discount_id", "discount_type")
+    invoices = (
+        wh.clean("invoices")
+        .where(F.col("discount_amount_cents") > 0)
+        .join(subs, "subscription_id")
+        .join(discounts, "discount_id", "left")
+    )
+    per = invoices.groupBy(
+        F.trunc(F.col("billing_period_start"), "month").alias("month"),
+        F.coalesce(F.col("discount_type"), F.lit("unknown")).alias("discount_type"),
+    ).agg(
+        F.count(F.lit(1)).alias("discounted_invoices"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("discount_amount_cents").alias("discount_c"),
+        F.sum("subtotal_cents").alias("subtotal_c"),
+    )
+    return per.select(
+        "month",
+        "discount_type",
+        "discounted_invoices",
+        "customers",
+        (F.col("discount_c").cast("double") / 100).alias("discount_usd"),
+        pct(F.col("discount_c"), F.col("subtotal_c"), 2).alias("discount_pct_of_subtotal"),
+    )

@@ -421,3 +421,16 @@ FROM payments_clean f
 LEFT JOIN (SELECT invoice_id, max(attempted_at) AS last_ok FROM payments_clean WHERE status = 'succeeded' GROUP BY 1) s USING (invoice_id)
 WHERE f.status = 'failed'
 GROUP BY 1, 2
+
+-- block: discount_cost_by_month
+-- needs: invoices_clean, subscriptions_clean, discounts_clean
+SELECT date_trunc('month', i.billing_period_start)::DATE AS month, COALESCE(d.discount_type, 'unknown') AS discount_type,
+  count(*) AS discounted_invoices, count(DISTINCT i.customer_id) AS customers,
+  sum(i.discount_amount_cents)::DOUBLE / 100 AS discount_usd,
+  CASE WHEN sum(i.subtotal_cents) <> 0 THEN
+    ((2 * sum(i.discount_amount_cents)::HUGEINT * 10000 + sum(i.subtotal_cents)) // (2 * sum(i.subtotal_cents)))::DOUBLE / 100 END AS discount_pct_of_subtotal
+FROM invoices_clean i
+JOIN subscriptions_clean s USING (subscription_id)
+LEFT JOIN discounts_clean d ON d.discount_id = s.discount_id
+WHERE i.discount_amount_cents > 0
+GROUP BY 1, 2
