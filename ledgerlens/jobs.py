@@ -135,3 +135,4 @@ stream_usage_rollup = _job(usage_rollup.stream_usage_rollup, "Usage reports roll
 quarantine_summary = _job(operations.quarantine_summary, "Rejected raw rows per table and reason.")
 payment_recovery = _job(operations.payment_recovery, "Failed payments later recovered, per month and method.")
 discount_cost_by_month = _job(operations.discount_cost_by_month, "Discounts granted per billing month and discount type.")
+seat_utilization = _job(operations.seat_utilization, "Seats paid for against active users per customer and month.")

@@ -8,7 +8,10 @@ grouped aggregations; recovery joins each failed attempt to its invoice's
 latest success (one row per invoice), so no attempt is paired with another.
 ``discount_cost_by_month`` sums the discounts granted on invoices per billing
 month and discount type, joining each invoice to its subscription's discount
-(one row per subscription, one per discount).
+(one row per subscription, one per discount). ``seat_utilization`` compares,
+per customer and covered month, the seats of the core subscription that
+defines the month with the active users reported for the core product; both
+sides have at most one row per customer-month, so the join is one-to-one.
 """
 
 from __future__ import annotations
@@ -97,3 +100,24 @@ def discount_cost_by_month(wh: Warehouse) -> DataFrame:
         (F.col("discount_c").cast("double") / 100).alias("discount_usd"),
         pct(F.col("discount_c"), F.col("subtotal_c"), 2).alias("discount_pct_of_subtotal"),
     )
+
+
+def seat_utilization(wh: Warehouse) -> DataFrame:
+    """Per customer and covered month: seats paid for, active users, and their ratio."""
+    from ledgerlens.plans.ledger import shared_snapshot
+
+    usage = (
+        wh.clean("product_usage")
+        .where((F.col("product_id") == wh.params.core_product_id) & (F.dayofmonth("month") == 1))
+        .select("customer_id", "month", "active_users")
+    )
+    months = shared_snapshot(wh).select("customer_id", "month", "subscription_id", "seats")
+    joined = months.join(usage, ["customer_id", "month"], "left")
+    return joined.select(
+        "customer_id",
+        "month",
+        "subscription_id",
+        "seats",
+        "active_users",
+        pct(F.col("active_users"), F.col("seats"), 1).alias("utilization_pct"),
+    )

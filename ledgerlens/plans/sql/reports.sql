@@ -434,3 +434,11 @@ JOIN subscriptions_clean s USING (subscription_id)
 LEFT JOIN discounts_clean d ON d.discount_id = s.discount_id
 WHERE i.discount_amount_cents > 0
 GROUP BY 1, 2
+
+-- block: seat_utilization
+-- needs: mrr_monthly_snapshot, product_usage_clean
+SELECT s.customer_id, s.month, s.subscription_id, s.seats, u.active_users,
+  CASE WHEN s.seats <> 0 THEN ((2 * u.active_users::HUGEINT * 1000 + s.seats) // (2 * s.seats))::DOUBLE / 10 END AS utilization_pct
+FROM mrr_monthly_snapshot s
+LEFT JOIN (SELECT customer_id, month, active_users FROM product_usage_clean WHERE product_id = 1 AND day(month) = 1) u
+  USING (customer_id, month)
