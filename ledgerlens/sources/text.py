@@ -61,27 +61,38 @@ def typed_from_text(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ())
     return df.select(*cols, *keep)
 
 
-def read_csv_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, path: str, spec: TableSpec, multiline: bool = True, with_position: bool = True
+) -> DataFrame:
     """A CSV export (header, RFC 4180 quoting) typed to the table's schema.
 
-    Adds ``source_row``: the row's 0-based position in its file. Quoted
-    fields may hold commas, quotes and line breaks, so each file is read
-    whole by one task (``multiLine``), and its rows get consecutive ids; the
-    position is the row's id minus the smallest id of its file (a one-row-per-
-    file aggregate joined back), so no sort or window is needed.
+    Quoted fields may hold commas, quotes and line breaks; ``multiline`` reads
+    each file whole so that such fields parse, at the cost of one task per
+    file. Exports known to hold one record per line can pass
+    ``multiline=False`` and let Spark split large files across tasks.
+
+    With ``with_position`` (only for whole-file reads) the result gets
+    ``source_row``, the row's 0-based position in its file: a file read whole
+    by one task gives its rows consecutive ids, so the position is the row's
+    id minus the smallest id of its file (a one-row-per-file aggregate joined
+    back), with no sort or window.
     """
+    if with_position and not multiline:
+        raise ValueError("row positions need whole-file reads (multiline=True)")
     text_schema = T.StructType([T.StructField(c.name, T.StringType()) for c in spec.columns])
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
-        .select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     )
+    if not with_position:
+        return typed_from_text(raw, spec)
+    raw = raw.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     firsts = raw.groupBy("_file").agg(F.min("_seq").alias("_first"))
     positioned = raw.join(firsts, "_file").withColumn("source_row", F.col("_seq") - F.col("_first"))
     return typed_from_text(positioned, spec, keep=("source_row",))

@@ -42,3 +42,21 @@ def test_coerce_cases(spark):
         got[i] = value
     for i, (dtype, text, expected) in enumerate(CASES):
         assert got[i] == expected, (dtype, text, got[i])
+
+
+def test_csv_reader_splits_when_records_are_single_lines(spark, tmp_path):
+    from ledgerlens.sources.schemas import PLANS
+    from ledgerlens.sources.text import read_csv_export
+
+    # made-up plan rows in the export's text forms
+    path = tmp_path / "plans.csv"
+    path.write_text(
+        "plan_id,product_id,plan_name,billing_interval,price_cents,max_seats,is_active,created_at\n"
+        "1,1,starter,monthly,900,5.0,True,2022-01-01T00:00:00.000000Z\n"
+        "2,1,\"team, annual\",annual,9000,,False,2022-01-02T00:00:00.000000Z\n"
+    )
+    rows = read_csv_export(spark, str(path), PLANS, multiline=False, with_position=False).collect()
+    assert [(r["plan_id"], r["plan_name"], r["max_seats"], r["is_active"]) for r in rows] == [
+        (1, "starter", 5, True),
+        (2, "team, annual", None, False),
+    ]
