@@ -1,0 +1 @@
+"""Column expressions: exact ratio rounding, money, whole months, UTC dates."""

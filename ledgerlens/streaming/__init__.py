@@ -1,0 +1 @@
+"""Structured Streaming jobs: the usage rollup."""
