@@ -170,15 +170,23 @@ FK_CHECKS = (
 
 
 def dq_fk(wh: Warehouse) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row (after dedup)."""
+    """Child rows whose non-NULL reference has no parent row (after dedup).
+
+    The child's reference values are aggregated first (value → rows), so the
+    anti join compares distinct values with the parent's keys instead of
+    shuffling every child row; the orphan count is the sum over missing values.
+    """
     parts = []
     for name, child, column, parent, key in FK_CHECKS:
         keys = deduplicated(wh, parent).select(F.col(key).alias(column))
-        orphans = (
+        referenced = (
             deduplicated(wh, child)
             .where(F.col(column).isNotNull())
-            .join(keys, column, "left_anti")
-            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(column)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+        )
+        orphans = referenced.join(keys, column, "left_anti").agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("n")
         )
         parts.append(single_check(name, orphans))
     return union_all(parts)
