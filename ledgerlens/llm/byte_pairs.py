@@ -232,11 +232,11 @@ def byte_bpe(spark: SparkSession, path: str, pattern: str = PATTERN) -> tuple[Ca
     ordinary text. A null text encodes as an empty one; null ids decode to no
     bytes. An id outside the vocabulary raises an error.
     """
-    sent = spark.sparkContext.broadcast(read_vocabulary(path))
+    sent = spark.sparkContext.broadcast(vars(read_vocabulary(path)))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(sent.value, pattern)
+        encoder = Encoder(Vocabulary(**sent.value), pattern)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch]
             tokens, sizes, start, length = [], [], 0, 0
@@ -252,7 +252,7 @@ def byte_bpe(spark: SparkSession, path: str, pattern: str = PATTERN) -> tuple[Ca
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = sent.value
+        vocabulary = Vocabulary(**sent.value)
         for batch in batches:
             ids = batch.flatten().to_numpy(zero_copy_only=False)
             if len(ids) and not (0 <= ids.min() and ids.max() < len(vocabulary.lengths)):
