@@ -25,8 +25,8 @@ NO_PAIR = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap, as a matrix would take quadratic time.
 LONGEST_ROW = 256
 #: Characters that are split and encoded at once, and pieces that a task remembers.
-SLICE = 1 << 22
-REMEMBERED = 400_000
+SLICE = 1 << 20
+REMEMBERED = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -257,7 +257,8 @@ def byte_bpe(spark: SparkSession, path: str, pattern: str = PATTERN) -> tuple[Ca
             ids = batch.flatten().to_numpy(zero_copy_only=False)
             if len(ids) and not (0 <= ids.min() and ids.max() < len(vocabulary.lengths)):
                 raise ValueError("token id outside the vocabulary")
-            data = gather(vocabulary.data, vocabulary.starts[ids], vocabulary.lengths[ids])
+            parts = (ids[at : at + SLICE // 4] for at in range(0, len(ids), SLICE // 4))
+            data = np.concatenate([np.empty(0, np.uint8), *[gather(vocabulary.data, vocabulary.starts[part], vocabulary.lengths[part]) for part in parts]])
             counts = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             ends = np.concatenate(([0], np.cumsum(vocabulary.lengths[ids])))[np.concatenate(([0], np.cumsum(counts)))]
             yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])

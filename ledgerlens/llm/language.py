@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 SPACE = 32
+#: N-grams that a task gathers before it counts them.
+PENDING = 1 << 21
 _SHIFT = 21  # bits of a Unicode code point
 
 
@@ -53,6 +55,17 @@ def ranked_grams(text: str, letters: np.ndarray, size: int) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
+def _added(counted: tuple[np.ndarray, np.ndarray] | None, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams and their counts after some more of them."""
+    grams, counts = np.unique(codes, return_counts=True)
+    if counted is None:
+        return grams, counts
+    both, at = np.unique(np.concatenate((counted[0], grams)), return_inverse=True)
+    total = np.zeros(len(both), np.int64)
+    np.add.at(total, at, np.concatenate((counted[1], counts)))
+    return both, total
+
+
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
     """The profile of every language in ``docs``, counted over all its rows.
 
@@ -64,12 +77,19 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = np.unpackbits(packed).astype(bool)
         for batch in batches:
-            by_lang: dict[str, list[np.ndarray]] = {}
-            for name, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                by_lang.setdefault(name, []).append(gram_codes(body, letters))
-            for name, codes in by_lang.items():
-                grams, counts = np.unique(np.concatenate(codes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams), pa.string()), pa.array(grams), pa.array(counts, pa.int64())], ["lang", "gram", "n"])
+            counted: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+            pending: dict[str, list[np.ndarray]] = {}
+            size = 0
+            for at, (name, body) in enumerate(zip(batch.column(0), batch.column(1), strict=True), 1):
+                codes = gram_codes(body.as_py(), letters)
+                pending.setdefault(name.as_py(), []).append(codes)
+                size += len(codes)
+                if size >= PENDING or at == batch.num_rows:
+                    for lang_name, some in pending.items():
+                        counted[lang_name] = _added(counted.get(lang_name), np.concatenate(some))
+                    pending, size = {}, 0
+            for lang_name, (grams, counts) in counted.items():
+                yield pa.RecordBatch.from_arrays([pa.array([lang_name] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from ledgerlens.llm.word_hashes import slices
+
 WINDOW = 32
 STRIDE = WINDOW // 2
 HIDDEN = 8
@@ -30,8 +32,8 @@ GRAM_VECTORS = 1 << 12
 TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
 #: Words whose gate inputs a task remembers, and windows scored at once.
-REMEMBERED = 300_000
-BATCH = 4096
+REMEMBERED = 200_000
+BATCH = 2048
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -249,23 +251,19 @@ def scored(text: Column, net: Network) -> Column:
 
         known, gates = fresh()
         for batch in batches:
-            out, start = [], 0
-            texts = [(body.as_py() or "").lower().split() for body in batch]
-            while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and size < 1_000_000:
-                    size += len(texts[end])
-                    end += 1
+            out = []
+            bodies = [body or "" for body in batch.to_pylist()]
+            for start, end in slices(bodies):
+                texts = [body.lower().split() for body in bodies[start:end]]
                 if len(known) > REMEMBERED:
                     known, gates = fresh()
-                new = list({word for words in texts[start:end] for word in words if word not in known})
+                new = list({word for words in texts for word in words if word not in known})
                 if new:
                     gates = np.concatenate((gates, net.gates(net.vectors(["", *new]))[1:]))
                     known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                windows, first = windows_of([np.fromiter(map(known.__getitem__, words), np.int64, len(words)) for words in texts[start:end]])
+                windows, first = windows_of([np.fromiter(map(known.__getitem__, words), np.int64, len(words)) for words in texts])
                 top = np.maximum.reduceat(net.window_logits(gates, windows), first)
                 out.append(sigmoid(net.slope * top.astype(float) + net.shift))
-                start = end
             yield pa.array(np.concatenate([np.empty(0), *out]))
 
     return score(text)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 #: Characters whose words are in memory at once (a longer text is taken alone).
-SLICE = 1 << 21
+SLICE = 1 << 20
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
