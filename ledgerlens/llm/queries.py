@@ -63,7 +63,7 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that no earlier document has in a long passage, as counts and a digest."""
-    kept = substring_dedup.without_repeated_passages(read_table(spark, source_dir, "documents"))
+    kept = substring_dedup.without_repeated_passages(spark, read_table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import stored
 from ledgerlens.llm.word_hashes import hashed_words, run_hashes, slices
 
 LENGTH = 50
@@ -53,20 +54,22 @@ def _copies(docs: DataFrame) -> DataFrame:
     return rows.join(firsts, ["version", "check"]).where("doc_id > first").select("doc_id", "version").distinct()
 
 
-def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Anchors that several documents have, by document: doc_id, shared, later (those that a smaller id has)."""
-    kind = dict(texts.dtypes)["doc_id"]
+def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """Anchors that different texts have, by document: doc_id, shared, later (those that a smaller id has)."""
+    rows = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"), "text")
+    kind = dict(rows.dtypes)["doc_id"]
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = batch.column(1).to_pylist()
+            bodies = batch.column(2).to_pylist()
             for start, end in slices(bodies):
                 found, _, text = _anchors(*hashed_words(_split(bodies[start:end])), length)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + start)), pa.array(found)], ["doc_id", "anchor"])
+                text = pa.array(text + start)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(text), batch.column(1).take(text), pa.array(found)], ["doc_id", "version", "anchor"])
 
-    rows = texts.select("doc_id", "text").mapInArrow(anchors, f"doc_id {kind}, anchor long")
-    shared = rows.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor", "first")
-    both = rows.join(shared, "anchor")
+    found = rows.mapInArrow(anchors, f"doc_id {kind}, version long, anchor long")
+    sums = found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.min("version").alias("low"), F.max("version").alias("high"))
+    both = found.select("doc_id", "anchor").join(sums.where("low != high").select("anchor", "first"), "anchor")
     return both.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("first") < F.col("doc_id"), F.col("anchor"))).alias("later"))
 
 
@@ -101,7 +104,7 @@ def _windows(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     return texts.join(anchors, "doc_id").select("doc_id", "text", "shared", "later").mapInArrow(windows, f"doc_id {kind}, window long, check long, later boolean")
 
 
-def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Words of each document that stay: doc_id, n_words, n_removed, text (words joined by one space).
 
     A word goes if it lies in a window of ``length`` words that also starts in a
@@ -109,9 +112,10 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     the same id do not count against each other. A row without an id keeps all
     its words, and one without text has none. ``length`` is at least 36.
     """
-    texts, copies = _texts(docs), _copies(docs)
+    anchors, copies = stored(spark, _shared_anchors(docs, length)), stored(spark, _copies(docs))
+    texts = _texts(docs)
     originals = texts.join(copies, ["doc_id", "version"], "left_anti")
-    windows = _windows(originals, _shared_anchors(originals, length), length)
+    windows = _windows(originals, anchors, length)
     firsts = windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("window", "check", "first")
     gone = windows.where("later").join(firsts, ["window", "check"]).where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("gone"))
 
