@@ -213,7 +213,8 @@ def verified_links(docs: DataFrame, families: DataFrame, threshold: float) -> Da
         return pa.array([own.tobytes() for start, end in slices(bodies) for own in shingles(bodies[start:end])], pa.binary())
 
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_id"), "text")
-    sets = texts.join(families, "text_id").select("text_id", "family", to_sets("text").alias("elements")).dropDuplicates(["text_id"])
+    # Families grow with the corpus: sort and merge from the start instead of broadcasting them while they are few.
+    sets = texts.join(families.hint("merge"), "text_id").select("text_id", "family", to_sets("text").alias("elements")).dropDuplicates(["text_id"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
