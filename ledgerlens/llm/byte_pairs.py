@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.word_hashes import slices
+
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap, as a matrix would take quadratic time.
 LONGEST_ROW = 256
-#: Characters that are split and encoded at once, and pieces that a task remembers.
-SLICE = 1 << 20
-REMEMBERED = 300_000
+#: Tokens that are decoded at once, and pieces that a task remembers.
+DECODED = 1 << 17
+REMEMBERED = 150_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -238,15 +240,11 @@ def byte_bpe(spark: SparkSession, path: str, pattern: str = PATTERN) -> tuple[Ca
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(**sent.value), pattern)
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch]
-            tokens, sizes, start, length = [], [], 0, 0
-            for at, text in enumerate(texts, 1):
-                length += len(text)
-                if length >= SLICE or at == len(texts):
-                    some, own = encoder.encode(texts[start:at])
-                    tokens.append(some)
-                    sizes.append(own)
-                    start, length = at, 0
+            tokens, sizes = [], []
+            for _, texts in slices(batch):
+                some, own = encoder.encode(texts)
+                tokens.append(some)
+                sizes.append(own)
             ends = np.cumsum(np.concatenate([[0], *sizes]))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *tokens])))
 
@@ -257,7 +255,7 @@ def byte_bpe(spark: SparkSession, path: str, pattern: str = PATTERN) -> tuple[Ca
             ids = batch.flatten().to_numpy(zero_copy_only=False)
             if len(ids) and not (0 <= ids.min() and ids.max() < len(vocabulary.lengths)):
                 raise ValueError("token id outside the vocabulary")
-            parts = (ids[at : at + SLICE // 4] for at in range(0, len(ids), SLICE // 4))
+            parts = (ids[at : at + DECODED] for at in range(0, len(ids), DECODED))
             data = np.concatenate([np.empty(0, np.uint8), *[gather(vocabulary.data, vocabulary.starts[part], vocabulary.lengths[part]) for part in parts]])
             counts = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             ends = np.concatenate(([0], np.cumsum(vocabulary.lengths[ids])))[np.concatenate(([0], np.cumsum(counts)))]

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 SPACE = 32
 #: N-grams that a task gathers before it counts them.
-PENDING = 1 << 21
+PENDING = 1 << 20
 _SHIFT = 21  # bits of a Unicode code point
 
 

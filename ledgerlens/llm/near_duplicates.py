@@ -146,8 +146,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("binary")
     def sign(texts: pa.Array) -> pa.Array:
-        bodies = [text or "" for text in texts.to_pylist()]
-        return pa.array([signature(own, factors) for start, end in slices(bodies) for own in shingles(bodies[start:end])], pa.binary())
+        return pa.array([signature(own, factors) for _, bodies in slices(texts) for own in shingles(bodies)], pa.binary())
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_id"), sign("text").alias("signature"))
 
@@ -209,8 +208,7 @@ def verified_links(docs: DataFrame, families: DataFrame, threshold: float) -> Da
 
     @F.arrow_udf("binary")
     def to_sets(texts: pa.Array) -> pa.Array:
-        bodies = texts.to_pylist()
-        return pa.array([own.tobytes() for start, end in slices(bodies) for own in shingles(bodies[start:end])], pa.binary())
+        return pa.array([own.tobytes() for _, bodies in slices(texts) for own in shingles(bodies)], pa.binary())
 
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_id"), "text")
     # Families grow with the corpus: sort and merge from the start instead of broadcasting them while they are few.

@@ -61,9 +61,8 @@ def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = batch.column(2).to_pylist()
-            for start, end in slices(bodies):
-                found, _, text = _anchors(*hashed_words(_split(bodies[start:end])), length)
+            for start, bodies in slices(batch.column(2)):
+                found, _, text = _anchors(*hashed_words(_split(bodies)), length)
                 text = pa.array(text + start)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(text), batch.column(1).take(text), pa.array(found)], ["doc_id", "version", "anchor"])
 
@@ -79,14 +78,13 @@ def _windows(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies, shared, later = (batch.column(k) for k in (1, 2, 3))
-            bodies = bodies.to_pylist()
-            for start, end in slices(bodies):
-                hashes, starts = hashed_words(_split(bodies[start:end]))
+            shared, later = batch.column(2), batch.column(3)
+            for start, bodies in slices(batch.column(1)):
+                hashes, starts = hashed_words(_split(bodies))
                 found, at, text = _anchors(hashes, starts, length)
-                bounds = np.searchsorted(text, np.arange(end - start + 1))
+                bounds = np.searchsorted(text, np.arange(len(bodies) + 1))
                 marks = np.zeros((2, len(hashes) + 1), np.int64)
-                for k in range(end - start):
+                for k in range(len(bodies)):
                     own = slice(bounds[k], bounds[k + 1])
                     last = starts[k + 1] - length
                     for row, known in enumerate((shared, later)):

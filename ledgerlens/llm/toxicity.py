@@ -32,7 +32,7 @@ GRAM_VECTORS = 1 << 12
 TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
 #: Words whose gate inputs a task remembers, and windows scored at once.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 BATCH = 2048
 
 
@@ -187,8 +187,8 @@ def windows_of(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return windows, np.array(first)
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, seed: int = 5) -> Network:
-    """Train on labelled texts; every fourth one shapes only the final curve."""
+def fit(texts: list[str], labels: np.ndarray, steps: int = 150, seed: int = 5) -> Network:
+    """Train on labelled texts for at least ``steps`` steps; every fourth text shapes only the final curve."""
     split = [text.lower().split() for text in texts]
     counts: Counter[str] = Counter()
     marked: Counter[str] = Counter()
@@ -211,6 +211,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, seed: int = 5) ->
     best = word_odds[windows].max(axis=1)
     random, moments = np.random.default_rng(seed), {}
     learn = np.arange(len(texts)) % 4 != 0
+    epochs = max(6, -(-steps // -(-int(learn.sum()) // 128)))
     for epoch in range(epochs):
         if epoch % 3 == 2:
             best = net.window_logits(net.gates(net.vectors(words)), windows)
@@ -252,9 +253,8 @@ def scored(text: Column, net: Network) -> Column:
         known, gates = fresh()
         for batch in batches:
             out = []
-            bodies = [body or "" for body in batch.to_pylist()]
-            for start, end in slices(bodies):
-                texts = [body.lower().split() for body in bodies[start:end]]
+            for _, bodies in slices(batch):
+                texts = [body.lower().split() for body in bodies]
                 if len(known) > REMEMBERED:
                     known, gates = fresh()
                 new = list({word for words in texts for word in words if word not in known})

@@ -6,20 +6,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Characters whose words are in memory at once (a longer text is taken alone).
-SLICE = 1 << 20
+#: Bytes of text whose words are in memory at once (a longer text is taken alone).
+SLICE = 1 << 19
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges [start, end) of texts that hold about ``SLICE`` characters."""
-    start = size = 0
-    for at, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= SLICE or at == len(texts):
-            yield start, at
-            start, size = at, 0
+def slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts in lists of about ``SLICE`` bytes, each with the place of its first; nulls become empty."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = min(len(texts), 1 + int(np.searchsorted(ends, before + SLICE)))
+        yield start, [text or "" for text in texts[start:end].to_pylist()]
+        start = end
 
 
 def hashed_words(split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
