@@ -201,7 +201,8 @@ def marked(text: Column, items: list[tuple[str | None, list[bytes]]], window: in
                 ["n_words", "runs", "items"],
             )
 
-    return mark(text)
+    # Not to be planned twice, once for a filter and once for the result.
+    return mark.asNondeterministic()(text)
 
 
 @F.arrow_udf(ArrayType(ArrayType(IntegerType())))
