@@ -2,11 +2,10 @@
 
 Repeated keys and orphan references are rare in billing exports, so the sets
 that the loader joins back onto a raw table (repeated key values, missing
-parent keys) are normally tiny. Such a set is materialized once and counted
-(``measure``); ``join_measured`` broadcasts it only when the count is within a
-bound, so the large table is joined where it lies, without being shuffled.
-Above the bound it falls back to a shuffled join, where adaptive execution
-splits skewed keys.
+parent keys) are normally tiny. Such a set is materialized once (``measure``),
+so Spark knows its size in bytes and picks the join: a broadcast under
+``spark.sql.autoBroadcastJoinThreshold``, else a shuffled join, where adaptive
+execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -15,10 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_ROWS = 2_000_000
-
 
 def measure(sides: list[DataFrame]) -> list[tuple[DataFrame, int]]:
     """Persist and count each side; the counts run as concurrent Spark jobs."""
@@ -30,13 +25,6 @@ def measure(sides: list[DataFrame]) -> list[tuple[DataFrame, int]]:
     return list(zip(kept, counts))
 
 
-def join_measured(
-    big: DataFrame,
-    side: tuple[DataFrame, int],
-    on: list[str] | Column,
-    how: str = "left",
-    max_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` only when its count is ≤ ``max_rows``."""
-    small, rows = side
-    return big.join(F.broadcast(small) if rows <= max_rows else small, on, how)
+def join_measured(big: DataFrame, side: tuple[DataFrame, int], on: list[str] | Column, how: str = "left") -> DataFrame:
+    """Join ``big`` with a measured side."""
+    return big.join(side[0], on, how)

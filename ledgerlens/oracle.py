@@ -8,15 +8,17 @@ The SQL lives in ``plans/sql/*.sql`` as named blocks::
 
 Each block is one SELECT over the raw tables or over the blocks it needs. The
 statement for a job is ``WITH`` every block it depends on (in dependency order)
-followed by ``SELECT * FROM <job>``. This SQL is written independently of the
-Spark plans (for instance the ledger uses a month spine and a range join), so
-comparing the two tests the Spark plans.
+followed by ``SELECT * FROM <job>``. Blocks may also read the stored tables in
+``STORED``; whoever runs their statements provides those as views.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+#: Stored tables that reference SQL builds on; tests of their own cover them.
+STORED = ("mrr_monthly_snapshot", "mrr_movement_report")
+
 
 def _blocks() -> dict[str, tuple[list[str], str]]:
     blocks: dict[str, tuple[list[str], str]] = {}
@@ -43,7 +45,7 @@ def statement(job: str, blocks: dict[str, tuple[list[str], str]] | None = None)
     order: list[str] = []
 
     def visit(name: str) -> None:
-        if name in order:
+        if name in order or name in STORED:
             return
         for dep in blocks[name][0]:
             visit(dep)
@@ -54,10 +56,15 @@ def statement(job: str, blocks: dict[str, tuple[list[str], str]] | None = None)
     return f"WITH {ctes}\nSELECT * FROM {job}"
 
 
-def oracle_statements(jobs: list[str] | None = None) -> dict[str, str]:
-    """Statements for every job that has reference SQL (or for ``jobs``)."""
+def uses_stored(job: str, blocks: dict[str, tuple[list[str], str]]) -> bool:
+    """Whether the job's SQL reads a stored table, directly or through other blocks."""
+    return job in STORED or any(uses_stored(need, blocks) for need in blocks[job][0])
+
+
+def oracle_statements(with_stored: bool = False) -> dict[str, str]:
+    """Statements for every job whose reference SQL needs raw tables only, or also stored ones."""
     from ledgerlens import jobs as job_module
 
     blocks = _blocks()
-    names = jobs or [n for n in blocks if callable(getattr(job_module, n, None))]
-    return {n: statement(n, blocks) for n in names if n in blocks}
+    names = [n for n in blocks if callable(getattr(job_module, n, None))]
+    return {n: statement(n, blocks) for n in names if with_stored or not uses_stored(n, blocks)}

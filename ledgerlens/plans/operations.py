@@ -48,16 +48,18 @@ def quarantine_summary(wh: Warehouse) -> DataFrame:
 
 
 def payment_recovery(wh: Warehouse) -> DataFrame:
-    """Per month of the failed attempt and payment method: failed attempts, recovered ones, mean days to recover."""
+    """Per month of the failed attempt and payment method: failed attempts, recovered ones, mean days to the first success after each."""
     payments = wh.clean("payments")
     success = (
         payments.where(F.col("status") == "succeeded")
         .groupBy("invoice_id")
-        .agg(F.max("attempted_at").alias("last_success_at"))
+        .agg(F.collect_list("attempted_at").alias("successes"))
     )
     failed = payments.where(F.col("status") == "failed").join(success, "invoice_id", "left")
-    recovered = F.col("last_success_at") > F.col("attempted_at")
-    days = (F.unix_micros(F.col("last_success_at")) - F.unix_micros(F.col("attempted_at"))) / 86_400_000_000
+    # the attempts on one invoice are few, so their times fit in a row
+    failed = failed.withColumn("recovered_at", F.array_min(F.filter("successes", lambda s: s > F.col("attempted_at"))))
+    recovered = F.col("recovered_at").isNotNull()
+    days = (F.unix_micros(F.col("recovered_at")) - F.unix_micros(F.col("attempted_at"))) / 86_400_000_000
     per = failed.groupBy(F.trunc(utc_date(F.col("attempted_at")), "month").alias("month"), "payment_method").agg(
         F.count(F.lit(1)).alias("failed_attempts"),
         F.count_if(recovered).alias("recovered_attempts"),

@@ -55,7 +55,7 @@ def build_customer_overview(wh: Warehouse) -> DataFrame:
         F.bool_or(F.col("status") == "canceled").alias("ever_churned"),
     )
     billing = wh.clean("invoices").groupBy("customer_id").agg(
-        F.count_distinct("invoice_id").alias("total_invoices"),
+        F.count("invoice_id").alias("total_invoices"),
         F.sum("total_cents").alias("invoiced_c"),
         F.sum("amount_paid_cents").alias("paid_c"),
         F.count_if(F.col("status") != "paid").alias("unpaid_invoices"),

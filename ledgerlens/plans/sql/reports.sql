@@ -414,12 +414,14 @@ GROUP BY q.table_name, q.reason
 -- needs: payments_clean
 SELECT date_trunc('month', timezone('UTC', f.attempted_at))::DATE AS month, f.payment_method,
   count(*) AS failed_attempts,
-  count(*) FILTER (WHERE s.last_ok > f.attempted_at) AS recovered_attempts,
-  ((2 * (count(*) FILTER (WHERE s.last_ok > f.attempted_at))::HUGEINT * 1000 + count(*)) // (2 * count(*)))::DOUBLE / 10 AS recovery_rate_pct,
-  avg((epoch_us(s.last_ok) - epoch_us(f.attempted_at)) / 86400000000.0) FILTER (WHERE s.last_ok > f.attempted_at) AS avg_days_to_recover
-FROM payments_clean f
-LEFT JOIN (SELECT invoice_id, max(attempted_at) AS last_ok FROM payments_clean WHERE status = 'succeeded' GROUP BY 1) s USING (invoice_id)
-WHERE f.status = 'failed'
+  count(*) FILTER (WHERE f.ok IS NOT NULL) AS recovered_attempts,
+  ((2 * (count(*) FILTER (WHERE f.ok IS NOT NULL))::HUGEINT * 1000 + count(*)) // (2 * count(*)))::DOUBLE / 10 AS recovery_rate_pct,
+  avg((epoch_us(f.ok) - epoch_us(f.attempted_at)) / 86400000000.0) FILTER (WHERE f.ok IS NOT NULL) AS avg_days_to_recover
+FROM (
+  SELECT p.*, (SELECT min(s.attempted_at) FROM payments_clean s
+               WHERE s.invoice_id = p.invoice_id AND s.status = 'succeeded' AND s.attempted_at > p.attempted_at) AS ok
+  FROM payments_clean p WHERE p.status = 'failed'
+) f
 GROUP BY 1, 2
 
 -- block: discount_cost_by_month

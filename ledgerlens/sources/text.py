@@ -22,18 +22,20 @@ from pyspark.sql import types as T
 
 from ledgerlens.sources.schemas import TableSpec
 
-MISSING = ("", "NaN", "NaT", "nan", "None")
+#: Forms of a missing value in all-text tables; in CSV exports only an empty field is one.
+MISSING = ("", "NaN", "NaT")
+CSV_MISSING = ("",)
 TRUE_WORDS = ("true", "t", "1", "yes")
 FALSE_WORDS = ("false", "f", "0", "no")
 
 
-def _text(c: Column) -> Column:
-    return F.when(c.isin(*MISSING), F.lit(None).cast("string")).otherwise(c)
+def _text(c: Column, missing: tuple[str, ...]) -> Column:
+    return F.when(c.isin(*missing), F.lit(None).cast("string")).otherwise(c)
 
 
-def coerce(c: Column, dtype: T.DataType) -> Column:
+def coerce(c: Column, dtype: T.DataType, missing: tuple[str, ...] = MISSING) -> Column:
     """One text column to ``dtype`` (NULL for missing or unreadable values)."""
-    s = _text(c)
+    s = _text(c, missing)
     if isinstance(dtype, T.StringType):
         return s
     if isinstance(dtype, T.BooleanType):
@@ -55,9 +57,11 @@ def coerce(c: Column, dtype: T.DataType) -> Column:
     return s.try_cast(dtype)
 
 
-def typed_from_text(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_from_text(
+    df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = (), missing: tuple[str, ...] = MISSING
+) -> DataFrame:
     """The text columns of ``df`` coerced to the table's schema (plus ``keep`` columns)."""
-    cols = [coerce(F.col(c.name), c.dtype).alias(c.name) for c in spec.columns]
+    cols = [coerce(F.col(c.name), c.dtype, missing).alias(c.name) for c in spec.columns]
     return df.select(*cols, *keep)
 
 
@@ -91,11 +95,11 @@ def read_csv_export(
         .csv(path)
     )
     if not with_position:
-        return typed_from_text(raw, spec)
+        return typed_from_text(raw, spec, missing=CSV_MISSING)
     raw = raw.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     firsts = raw.groupBy("_file").agg(F.min("_seq").alias("_first"))
     positioned = raw.join(firsts, "_file").withColumn("source_row", F.col("_seq") - F.col("_first"))
-    return typed_from_text(positioned, spec, keep=("source_row",))
+    return typed_from_text(positioned, spec, keep=("source_row",), missing=CSV_MISSING)
 
 
 def compare_by_position(

@@ -30,6 +30,8 @@ CASES = [
     (T.DecimalType(10, 2), "12.30", Decimal("12.30")),
     (T.StringType(), "  Enterprise ", "  Enterprise "),
     (T.StringType(), "", None),
+    (T.StringType(), "None", "None"),
+    (T.StringType(), "nan", "nan"),
 ]
 
 
