@@ -1,164 +1,100 @@
 """Streaming rollup of monthly product-usage reports per month and product.
 
-Usage reports arrive as files, in the order they were created. A report is
-ignored when its month is not a first of month; it is *late* when it was
-created three months or more after its month began, and is then only counted
-as a late row. Of the reports that are in time, the first one of each
-(customer, product, month) counts — the earliest created, ties to the smaller
+A report is ignored when its month is not a first of month; it is *late* when
+it was created three months or more after its month began, and is then only
+counted as a late row. Of the reports that are in time, the first one of each
+(customer, product, month) counts: the earliest created, ties to the smaller
 usage id; re-sent copies are ignored.
 
-Plan:
+No watermark is involved, so no report is ever dropped for the order in which
+it arrives. Each micro-batch
 
-* ``readStream`` over the report files (``maxFilesPerTrigger`` bounds a
-  micro-batch); the lateness test is a row-local expression.
-* ``applyInPandasWithState`` keyed by customer keeps, for each (product,
-  month) of that customer still open, the report currently counted (a few
-  small entries: products × months within the lateness bound). When a better
-  report arrives — created earlier, or at the same instant with a smaller
-  usage id — the job emits the old report with weight −1 and the new one with
-  weight +1, so the result does not depend on how reports are split into
-  micro-batches or on their arrival order. An entry is dropped once the
-  watermark (on ``created_at``) passes its month + 3 months, since later
-  reports for that month can only be late; a customer's state expires by
-  event-time timeout when no entry is left open. A call handles one
-  customer's reports of one micro-batch, so work per call is bounded by that
-  customer's products and open months, never by the size of the data.
-* The chosen and late rows go to a parquet file sink, which commits each
-  micro-batch exactly once through its metadata log; a restart from the
-  checkpoint resumes after the last committed batch without double counting.
-* The rollup is a grouped aggregation over the sink (``rollup``).
+* is reduced to one report per (customer, product, month) and one late count
+  per (product, month), appended to ``reports``, which is partitioned by month;
+* then has the months it touched rolled up again, from those partitions alone,
+  and their new totals appended to ``totals`` under the number of the batch.
+
+Reports in time belong to the last three months, so a batch reads these few
+partitions however long the history is; an older report that turns up merely
+reads its own month again. A batch that broke off and is repeated appends the
+same rows again, which changes neither the first report nor the totals.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
+import hashlib
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions.columns import utc_midnight
 from ledgerlens.sources.schemas import PRODUCT_USAGE
 
 LATENESS_MONTHS = 3
+METRICS = ("sessions_count", "api_calls", "report_views")
 
-COUNTED_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("late", T.BooleanType()),
-        T.StructField("weight", T.IntegerType()),
-        T.StructField("usage_id", T.LongType()),
-        T.StructField("sessions_count", T.LongType()),
-        T.StructField("api_calls", T.LongType()),
-        T.StructField("report_views", T.LongType()),
-    ]
+#: ``late_rows`` is NULL for a report in time; the other columns are NULL for a late count.
+REPORTS_SCHEMA = (
+    "product_id long, customer_id long, created_at timestamp, usage_id long, sessions_count long, "
+    "api_calls long, report_views long, late_rows long, batch long, month date"
 )
-ENTRY = T.StructType(
-    [
-        T.StructField("product_id", T.LongType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("usage_id", T.LongType()),
-        T.StructField("sessions_count", T.LongType()),
-        T.StructField("api_calls", T.LongType()),
-        T.StructField("report_views", T.LongType()),
-    ]
+TOTALS_SCHEMA = (
+    "month date, product_id long, customers long, sessions_count long, api_calls long, "
+    "report_views long, late_rows long, batch long"
 )
-STATE_SCHEMA = T.StructType([T.StructField("open_reports", T.ArrayType(ENTRY))])
-OUT_COLUMNS = [f.name for f in COUNTED_SCHEMA.fields]
-
-# The per-key function runs in Python workers; shipping this module's code by
-# value means executors need only PySpark and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _months_later(day: dt.date, months: int) -> dt.date:
-    y, m = divmod(day.month - 1 + months, 12)
-    return dt.date(day.year + y, m + 1, 1)
 
 
-def _utc(value) -> pd.Timestamp:
-    t = pd.Timestamp(value)
-    return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
-
+def usage_reports(reports: DataFrame) -> DataFrame:
+    """Reports with a first-of-month month, flagged late when created ≥ month + 3 months."""
+    month = F.col("month")
+    late = F.col("created_at") >= utc_midnight(F.add_months(month, LATENESS_MONTHS))
+    return reports.where(F.dayofmonth(month) == 1).select(
+        "customer_id",
+        "product_id",
+        "month",
+        F.coalesce(late, F.lit(False)).alias("late"),
+        "usage_id",
+        *[F.col(m).cast("long").alias(m) for m in METRICS],
+        "created_at",
+    )
 
-def _ms(day: dt.date) -> int:
-    return int(pd.Timestamp(day, tz="UTC").timestamp() * 1000)
 
+def first_reports(reports: DataFrame) -> DataFrame:
+    """The report that counts for each (customer, product, month)."""
+    fields = F.struct("created_at", "usage_id", *METRICS)
+    rank = F.struct(F.col("created_at").isNull(), "created_at", "usage_id")
+    keys = ("customer_id", "product_id", "month")
+    return reports.groupBy(*keys).agg(F.min_by(fields, rank).alias("first")).select(*keys, "first.*")
 
-def _num(v):
-    return None if v is None or pd.isna(v) else int(v)
 
+def reduced(reports: DataFrame, batch: int) -> DataFrame:
+    """What a micro-batch adds: its first reports and its late counts."""
+    rows = usage_reports(reports)
+    late = rows.where("late").groupBy("product_id", "month").agg(F.count("*").alias("late_rows"))
+    both = first_reports(rows.where("NOT late")).unionByName(late, allowMissingColumns=True)
+    return both.withColumn("batch", F.lit(batch).cast("long"))
 
-def _choose(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One customer's reports of a micro-batch: late rows, and changes of counted reports.
 
-    Walks the rows once with plain tuples (a customer has a handful of reports
-    per batch), keeping the best report per (product, month).
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    customer = key[0]
-    open_reports = {}
-    if state.exists:
-        for e in state.get[0] or []:
-            open_reports[(int(e[0]), e[1])] = e
-    out = []
-    best = {}
-    for batch in batches:
-        for product, month, late, usage_id, sessions, api, views, created in zip(
-            batch["product_id"], batch["month"], batch["late"], batch["usage_id"],
-            batch["sessions_count"], batch["api_calls"], batch["report_views"], batch["created_at"],
-        ):
-            values = (_num(sessions), _num(api), _num(views))
-            if late:
-                out.append((customer, int(product), month, True, 1, int(usage_id), *values))
-                continue
-            k = (int(product), pd.Timestamp(month).date())
-            rank = (_utc(created), int(usage_id))
-            if k not in best or rank < best[k][0]:
-                best[k] = (rank, values)
-    for k, ((created, usage_id), values) in best.items():
-        old = open_reports.get(k)
-        if old is not None and (created, usage_id) >= (_utc(old[2]), int(old[3])):
-            continue
-        if old is not None:
-            out.append((customer, k[0], k[1], False, -1, old[3], old[4], old[5], old[6]))
-        out.append((customer, k[0], k[1], False, 1, usage_id, *values))
-        open_reports[k] = (k[0], k[1], created.to_pydatetime(), usage_id, *values)
-    watermark = state.getCurrentWatermarkMs()
-    still_open = [e for (p, m), e in open_reports.items() if _ms(_months_later(m, LATENESS_MONTHS)) > watermark]
-    if still_open:
-        state.update((still_open,))
-        state.setTimeoutTimestamp(max(_ms(_months_later(e[1], LATENESS_MONTHS)) for e in still_open))
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=OUT_COLUMNS)
+def totals(rows: DataFrame) -> DataFrame:
+    """The rollup per (month, product) of reduced rows from any number of batches."""
+    # A repeated batch has its late counts twice, with the same values.
+    late = rows.where("late_rows IS NOT NULL").groupBy("product_id", "month", "batch").agg(F.max("late_rows").alias("late_rows"))
+    both = first_reports(rows.where("late_rows IS NULL")).unionByName(late, allowMissingColumns=True)
+    return both.groupBy("month", "product_id").agg(
+        F.count_if(F.col("late_rows").isNull() & F.col("customer_id").isNotNull()).alias("customers"),
+        *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in METRICS],
+        F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows"),
+    )
 
 
-def usage_reports(stream: DataFrame) -> DataFrame:
-    """Reports with a first-of-month month, flagged late when created ≥ month + 3 months."""
-    month = F.col("month")
-    return stream.where(F.dayofmonth(month) == 1).select(
-        F.col("customer_id"),
-        F.col("product_id"),
-        month,
-        (F.col("created_at") >= utc_midnight(F.add_months(month, LATENESS_MONTHS))).alias("late"),
-        F.col("usage_id"),
-        F.col("sessions_count").cast("long"),
-        F.col("api_calls").cast("long"),
-        F.col("report_views").cast("long"),
-        F.col("created_at"),
-    )
+def fold_batch(reports: DataFrame, batch: int, sink_path: str) -> None:
+    """Add a micro-batch to the sink and roll up the months it touches."""
+    spark = reports.sparkSession
+    reduced(reports, batch).write.mode("append").partitionBy("month").parquet(f"{sink_path}/reports")
+    # One value per calendar month in the batch.
+    months = [row["month"] for row in usage_reports(reports).select("month").distinct().collect()]
+    touched = spark.read.schema(REPORTS_SCHEMA).parquet(f"{sink_path}/reports").where(F.col("month").isin(months))
+    totals(touched).withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(f"{sink_path}/totals")
 
 
 def start_rollup_stream(
@@ -166,103 +102,54 @@ def start_rollup_stream(
     reports_path: str,
     sink_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
-    watermark_delay: str = "1 day",
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ):
     """Start the streaming job; returns the ``StreamingQuery``.
 
     ``reports_path`` is a folder (or file) of usage report parquet files with
     the raw ``product_usage`` schema. With ``available_now`` the query
-    processes what is there and stops.
+    processes what is there and stops. Started again with the same sink and
+    checkpoint, it goes on after the last finished batch.
     """
     stream = (
         spark.readStream.schema(PRODUCT_USAGE.schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(reports_path)
     )
-    chosen = (
-        usage_reports(stream)
-        .withWatermark("created_at", watermark_delay)
-        .groupBy("customer_id")
-        .applyInPandasWithState(
-            _choose,
-            outputStructType=COUNTED_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    writer = (
-        chosen.writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda reports, batch: fold_batch(reports, batch, sink_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def rollup(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The rollup per (month, product) from the committed, weighted rows of the sink."""
-    rows = spark.read.schema(COUNTED_SCHEMA).parquet(sink_path)
-    counted = ~F.col("late")
-    w = F.col("weight").cast("long")
-
-    def total(c: str):
-        return F.coalesce(F.sum(F.when(counted, w * F.coalesce(F.col(c), F.lit(0)))), F.lit(0)).cast("long")
-
-    return rows.groupBy("month", "product_id").agg(
-        F.coalesce(F.sum(F.when(counted, w)), F.lit(0)).cast("long").alias("customers"),
-        total("sessions_count").alias("sessions_count"),
-        total("api_calls").alias("api_calls"),
-        total("report_views").alias("report_views"),
-        F.count_if(F.col("late")).alias("late_rows"),
-    )
+    """The current rollup: the latest totals of each (month, product)."""
+    rows = spark.read.schema(TOTALS_SCHEMA).parquet(f"{sink_path}/totals")
+    values = F.struct("customers", *METRICS, "late_rows")
+    latest = rows.groupBy("month", "product_id").agg(F.max_by(values, "batch").alias("latest"))
+    return latest.select("month", "product_id", "latest.*")
 
 
 def rollup_batch(reports: DataFrame) -> DataFrame:
-    """The same rollup computed in one batch over all reports (for checking the stream)."""
-    r = usage_reports(reports)
-    fresh = r.where(~F.col("late"))
-    first = fresh.groupBy("customer_id", "product_id", "month").agg(
-        F.min_by(
-            F.struct("sessions_count", "api_calls", "report_views"), F.struct("created_at", "usage_id")
-        ).alias("s")
-    )
-    counted = first.select("customer_id", "product_id", "month", F.lit(False).alias("late"), "s.*")
-    late = r.where(F.col("late")).select(
-        "customer_id", "product_id", "month", "late", "sessions_count", "api_calls", "report_views"
-    )
-    both = counted.unionByName(late)
-    is_counted = ~F.col("late")
-
-    def total(c: str):
-        return F.coalesce(F.sum(F.when(is_counted, F.col(c))), F.lit(0)).cast("long")
-
-    return both.groupBy("month", "product_id").agg(
-        F.count_if(is_counted).alias("customers"),
-        total("sessions_count").alias("sessions_count"),
-        total("api_calls").alias("api_calls"),
-        total("report_views").alias("report_views"),
-        F.count_if(F.col("late")).alias("late_rows"),
-    )
+    """The same rollup computed in one batch over all reports."""
+    return totals(reduced(reports, 0))
 
 
 def stream_usage_rollup(wh) -> DataFrame:
-    """Stream the raw usage export of a warehouse through the rollup; stored once per run."""
-    base = "streams/usage_rollup"
-    key = f"{base}/rollup"
-    with wh.lock_for(key):
-        if not wh.is_stored(key):
-            query = start_rollup_stream(
-                wh.spark,
-                # A one-character class makes the path a glob, which the file
-                # stream source accepts for a single file as well as a folder.
-                f"{wh.source_dir}/[p]roduct_usage.parquet",
-                wh.path(f"{base}/sink"),
-                wh.path(f"{base}/checkpoint"),
-            )
-            query.awaitTermination()
-            wh.store(key, rollup(wh.spark, wh.path(f"{base}/sink")))
-    return wh.read_stored(key)
+    """Stream the usage reports of a warehouse that are new since the last call into its rollup.
+
+    Sink and checkpoint stay at one place for an export, so a later session
+    goes on where this one stopped. An export whose oldest file was replaced is
+    another export and starts afresh.
+    """
+    # A one-character class makes the path a glob, which the file stream source
+    # accepts for a single file as well as a folder.
+    path = f"{wh.source_dir}/[p]roduct_usage.parquet"
+    oldest = wh.raw("product_usage").agg(F.min("_metadata.file_modification_time").cast("string")).first()[0]
+    name = hashlib.sha256(f"{wh.source_dir} {oldest}".encode()).hexdigest()[:16]
+    base = f"{wh.store_dir}/streams/usage_rollup/{name}"
+    with wh.lock_for("streams/usage_rollup"):
+        start_rollup_stream(wh.spark, path, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return rollup(wh.spark, f"{base}/sink")

@@ -67,7 +67,8 @@ class Warehouse:
         self.params = params
         base = store_dir or f"{store_root(spark)}/ledgerlens"
         self.run_id = uuid.uuid4().hex[:12]
-        self.run_dir = f"{base.rstrip('/')}/{self.run_id}"
+        self.store_dir = base.rstrip("/")
+        self.run_dir = f"{self.store_dir}/{self.run_id}"
         self._stored: dict[str, str] = {}
         self._schemas: dict[str, object] = {}
         self._scalars: dict[str, object] = {}

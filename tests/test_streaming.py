@@ -7,8 +7,9 @@ import tempfile
 import time
 
 from ledgerlens.sources.schemas import PRODUCT_USAGE
-from ledgerlens.streaming.usage_rollup import rollup, rollup_batch, start_rollup_stream
-from tests.builders import full_rows
+from ledgerlens.streaming.usage_rollup import fold_batch, rollup, rollup_batch, start_rollup_stream, stream_usage_rollup
+from ledgerlens.warehouse import Warehouse
+from tests.builders import full_rows, write_source
 
 
 def ts(y, m, d, h=0):
@@ -56,9 +57,9 @@ def test_stream_equals_batch_across_restart(spark):
     inbox, sink, checkpoint = (os.path.join(base, p) for p in ("inbox", "sink", "checkpoint"))
     os.makedirs(inbox)
     _write_files(spark, inbox, REPORTS[:4], 0)
-    start_rollup_stream(spark, f"{inbox}/*", sink, checkpoint).awaitTermination()
+    start_rollup_stream(spark, f"{inbox}/*", sink, checkpoint, files_per_batch=1).awaitTermination()
     _write_files(spark, inbox, REPORTS[4:], 4)
-    start_rollup_stream(spark, f"{inbox}/*", sink, checkpoint).awaitTermination()
+    start_rollup_stream(spark, f"{inbox}/*", sink, checkpoint, files_per_batch=1).awaitTermination()
 
     streamed = rollup(spark, sink)
     everything = spark.createDataFrame(full_rows("product_usage", REPORTS), PRODUCT_USAGE.schema)
@@ -81,3 +82,43 @@ def test_restart_does_not_double_count(spark):
     first = _rows(rollup(spark, sink))
     start_rollup_stream(spark, f"{inbox}/*", sink, checkpoint, files_per_batch=2).awaitTermination()
     assert _rows(rollup(spark, sink)) == first
+
+
+def _frame(spark, reports):
+    return spark.createDataFrame(full_rows("product_usage", reports), PRODUCT_USAGE.schema)
+
+
+def test_old_report_in_the_last_file_counts(spark):
+    """Months after the others, a report turns up that was created in time for its month."""
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    inbox, sink, checkpoint = (os.path.join(base, p) for p in ("inbox", "sink", "checkpoint"))
+    os.makedirs(inbox)
+    reports = [REPORTS[-1], REPORTS[0]]
+    _write_files(spark, inbox, reports, 0)
+    start_rollup_stream(spark, f"{inbox}/*", sink, checkpoint, files_per_batch=1).awaitTermination()
+    assert _rows(rollup(spark, sink)) == [
+        (dt.date(2024, 1, 1), 1, 1, 5, 10, 1, 0),
+        (dt.date(2024, 6, 1), 1, 1, 2, 2, 2, 0),
+    ]
+
+
+def test_rollup_changes_with_each_batch_and_not_with_its_repetition(spark):
+    sink = tempfile.mkdtemp(prefix="stream-test-")
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    fold_batch(_frame(spark, [REPORTS[0], REPORTS[6]]), 0, sink)
+    expected = [(january, 1, 1, 5, 10, 1, 0), (march, 1, 0, 0, 0, 0, 1)]
+    assert _rows(rollup(spark, sink)) == expected
+    for _ in range(2):
+        fold_batch(_frame(spark, [REPORTS[2], REPORTS[4], REPORTS[6]]), 1, sink)
+        expected = [(january, 1, 2, 8, 14, 3, 0), (march, 1, 0, 0, 0, 0, 2)]
+        assert _rows(rollup(spark, sink)) == expected
+
+
+def test_another_warehouse_goes_on_from_the_same_rollup(spark):
+    source, store = write_source(spark, {"product_usage": REPORTS[:3]}), tempfile.mkdtemp(prefix="stream-test-")
+    first = _rows(stream_usage_rollup(Warehouse(spark, source, store)))
+    _frame(spark, REPORTS[3:]).coalesce(1).write.mode("append").parquet(f"{source}/product_usage.parquet")
+    second = _rows(stream_usage_rollup(Warehouse(spark, source, store)))
+    assert first == [(dt.date(2024, 1, 1), 1, 2, 8, 14, 3, 0)]
+    assert second == _rows(rollup_batch(_frame(spark, REPORTS)))
+    assert len(os.listdir(f"{store}/streams/usage_rollup")) == 1
