@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType
 
 WINDOW = 10
 #: Items go into one automaton up to about this many words; more items make more automata.
@@ -178,10 +178,26 @@ def benchmark_parts(benchmark: DataFrame, item_id: str = "item_id", text: str =
         yield [(row["item"], words_of(row["text"])) for row in rows.collect()]
 
 
+def with_places(body: str, runs: list[list[int]]) -> list[list[int]]:
+    """The runs as [first word, end word, first character, end character]."""
+    out, left = [], iter(runs)
+    first, end = next(left, (-1, -1))
+    for place, word in enumerate(_WORD.finditer(body) if runs else ()):
+        if place == first:
+            start = word.start()
+        if place == end - 1:
+            out.append([first, end, start, word.end()])
+            first, end = next(left, (-1, -1))
+            if end < 0:
+                break
+    return out
+
+
 def marked(text: Column, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW) -> Column:
     """struct(n_words, runs, items) for a text against the items of one part.
 
-    ``runs`` are the marked stretches as word positions [first, end), in order;
+    ``runs`` are the marked stretches in order, each as [first word, end word,
+    first character, end character], where the ends are not part of it;
     ``items`` the ids of the items with a window in the text, without repeats.
     Items without an id mark words but are not listed. A null text has no words.
     """
@@ -191,7 +207,11 @@ def marked(text: Column, items: list[tuple[str | None, list[bytes]]], window: in
     def mark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = Automaton(sent, window)
         for batch in batches:
-            found = [automaton.matches(map(words_of, slices(body.as_py() or ""))) for body in batch]
+            found = []
+            for value in batch:
+                body = value.as_py() or ""
+                n, runs, names = automaton.matches(map(words_of, slices(body)))
+                found.append((n, with_places(body, runs), names))
             yield pa.StructArray.from_arrays(
                 [
                     pa.array([n for n, _, _ in found], pa.int64()),
@@ -211,11 +231,11 @@ def merged(runs: pa.Array) -> pa.Array:
     out = []
     for own in runs.to_pylist():
         joined: list[list[int]] = []
-        for first, end in sorted(own or []):
-            if joined and joined[-1][1] >= first:
-                joined[-1][1] = max(joined[-1][1], end)
+        for run in sorted(own or []):
+            if joined and joined[-1][1] >= run[0]:
+                joined[-1][1::2] = max(joined[-1][1::2], run[1::2])
             else:
-                joined.append([first, end])
+                joined.append(run)
         out.append(joined)
     return pa.array(out, pa.list_(pa.list_(pa.int32())))
 
@@ -237,23 +257,11 @@ def n_marked(runs: Column) -> Column:
     return F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run[1] - run[0])
 
 
-@F.arrow_udf(StringType())
-def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """The texts without their marked stretches; text outside them stays as it is."""
-    out = []
-    for body, own in zip(texts.to_pylist(), runs.to_pylist(), strict=True):
-        if own:
-            kept, start, left = [], 0, iter(own)
-            first, end = next(left)
-            for place, word in enumerate(_WORD.finditer(body)):
-                if place == first:
-                    kept.append(body[start : word.start()])
-                if place == end - 1:
-                    start = word.end()
-                    first, end = next(left, (-1, -1))
-            body = "".join([*kept, body[start:]])
-        out.append(body)
-    return pa.array(out, pa.string())
+def without_runs(text: Column, runs: Column) -> Column:
+    """The text without its marked stretches; what is outside them stays as it is."""
+    starts = F.array_prepend(F.transform(runs, lambda run: run[3]), F.lit(0))
+    ends = F.array_append(F.transform(runs, lambda run: run[2]), F.length(text))
+    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, max_coverage: float = 0.5) -> DataFrame:
