@@ -3,7 +3,13 @@
 ``source_dir`` holds the twelve raw exports, one ``<table>.parquet`` each. All
 jobs over the same folder in one Spark session share one ``Warehouse``: the
 raw exports are loaded once into clean tables and each model is stored once,
-and every report reads the stored tables.
+and every report reads the stored tables. ``load_raw_tables`` and ``build_all``
+always run anew.
+
+Jobs take ``source_format="csv"`` for CSV exports, and pass further keyword
+arguments on to their report, such as ``start_month`` and ``end_month`` of
+``waterfall_totals``, ``period`` of ``cohort_snapshot`` or ``segment`` and
+``risk_tier`` of ``account_drilldown``.
 """
 
 from __future__ import annotations
@@ -17,14 +23,14 @@ from ledgerlens.plans import revenue_reports as rev
 from ledgerlens.plans.ledger import active_months as _active_months
 from ledgerlens.plans.ledger import shared_snapshot
 from ledgerlens.streaming import usage_rollup
-from ledgerlens.warehouse import Warehouse, warehouse_for
+from ledgerlens.warehouse import run_anew, warehouse_for
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
-def _job(fn: Callable[[Warehouse], DataFrame], doc: str) -> Job:
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(warehouse_for(spark, source_dir))
+def _job(fn: Callable[..., DataFrame], doc: str) -> Job:
+    def run(spark: SparkSession, source_dir: str, source_format: str = "parquet", **options) -> DataFrame:
+        return fn(warehouse_for(spark, source_dir, source_format=source_format), **options)
 
     run.__doc__ = doc
     return run
@@ -35,7 +41,11 @@ def _model(name: str, doc: str) -> Job:
 
 
 # ---------------------------------------------------------------- load
-load_raw_tables = _job(load.load_raw_tables, "Load the twelve raw tables; rows read, loaded and quarantined per table.")
+def load_raw_tables(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
+    """Load the twelve raw tables anew; rows read, loaded and quarantined per table."""
+    return run_anew(spark, source_dir, load.load_raw_tables, source_format)
+
+
 ingest_quarantine = _job(load.ingest_quarantine, "Every rejected raw row with the first rule it breaks.")
 ingest_dedup = _job(load.ingest_dedup, "Rows read and kept per table after dropping repeated keys.")
 raw_row_counts = _job(load.raw_row_counts, "Rows of each clean table.")
@@ -51,7 +61,13 @@ customer_health_scores = _model("customer_health_scores", "Weighted health score
 churn_risk_segments = _model("churn_risk_segments", "Risk tier, flags and action per scored customer.")
 active_months = _job(_active_months, "Every core subscription expanded into its covered months.")
 mrr_monthly_snapshot = _job(shared_snapshot, "The subscription that defines each customer-month's MRR.")
-build_all = _job(build.build_all, "Build all eight models; row count per model.")
+
+
+def build_all(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
+    """Build all eight models anew from the clean tables; row count per model."""
+    return run_anew(spark, source_dir, build.build_all, source_format, keep_loaded=True)
+
+
 model_row_counts = _job(build.model_row_counts, "Row count of every stored model.")
 
 # ------------------------------------------------------------- revenue

@@ -13,12 +13,14 @@ means the annotation plan runs once.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.dedup import DUPLICATE, apply_repeated, repeated_key_sets
+from ledgerlens.operators.joins import measure
 from ledgerlens.operators.quarantine import REASON, annotate
 from ledgerlens.operators.scalars import beside
 from ledgerlens.sources.schemas import LOAD_ORDER, TABLES
@@ -62,15 +64,22 @@ def ensure_loaded(wh: Warehouse) -> None:
 
 
 def run_concurrently(tasks, workers: int = 6) -> None:
-    """Run independent driver-side tasks (each submits its own Spark jobs) in threads."""
+    """Run independent tasks (each submits its own Spark jobs) in threads.
+
+    After the first failure no further task starts, and its error is raised.
+    """
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        for future in [pool.submit(t) for t in tasks]:
+        done, waiting = wait([pool.submit(t) for t in tasks], return_when=FIRST_EXCEPTION)
+        for future in waiting:
+            future.cancel()
+        for future in done:
             future.result()
 
 
 def load_raw_tables(wh: Warehouse) -> DataFrame:
-    """Run the load; one row per table: rows_read, rows_loaded, rows_quarantined."""
+    """Run the load and publish the clean tables; one row per table: rows_read, rows_loaded, rows_quarantined."""
     ensure_loaded(wh)
+    wh.publish([f"loaded/{spec.name}" for spec in LOAD_ORDER])
     parts = [
         wh.read_stored(f"loaded/{spec.name}").agg(
             F.lit(spec.name).alias("table_name"),
@@ -132,8 +141,18 @@ def ingest_dedup(wh: Warehouse) -> DataFrame:
 def deduplicated(wh: Warehouse, name: str) -> DataFrame:
     """Raw rows after the dedup step only (no other rule applied).
 
-    Read from the stored load output, which keeps every raw row with its
-    reason, so the dedup is not computed twice.
+    Made from the raw export and stored, as several checks read each table; it
+    needs no load, so the checks can run before one.
     """
-    rows = wh.annotated(name)
-    return rows.where(F.coalesce(F.col(REASON) != "duplicate", F.lit(True))).drop(REASON)
+    key = f"unique/{name}"
+    with wh.lock_for(key):
+        if not wh.is_stored(key):
+            spec, rows = TABLES[name], wh.raw_with_position(name)
+            repeated = measure(repeated_key_sets(rows, spec.keys))
+            try:
+                unique = apply_repeated(rows, spec.keys, repeated).where(~F.col(DUPLICATE))
+                wh.store(key, unique.select(*spec.column_names))
+            finally:
+                for side, _ in repeated:
+                    side.unpersist()
+    return wh.read_stored(key)

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.load import run_concurrently
 from ledgerlens.sources.raw import read_raw
 from ledgerlens.sources.schemas import LOAD_ORDER, TABLES
-from ledgerlens.sources.text import compare_by_position, read_csv_export, rows_equal_by_position, typed_from_text
+from ledgerlens.sources.text import compare_by_position, number_rows, read_csv_export, rows_equal_by_position, typed_from_text
 
 
 def _reference(spark: SparkSession, reference_dir: str, name: str) -> DataFrame:
     df = read_raw(spark, reference_dir, name)
-    return df.select("*", F.col("_metadata.row_index").alias("source_row"))
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return number_rows(placed, "_file", "_place")
 
 
 def ingest_csv(spark: SparkSession, csv_dir: str, reference_dir: str, typed_dir: str) -> DataFrame:

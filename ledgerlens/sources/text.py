@@ -16,12 +16,17 @@ Text columns keep their spaces and case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.schemas import TableSpec
 
+#: Row position over all files of an export, and whether a value of the row did not fit its type.
+SOURCE_ROW = "source_row"
+UNREADABLE = "_unreadable"
 #: Forms of a missing value in all-text tables; in CSV exports only an empty field is one.
 MISSING = ("", "NaN", "NaT")
 CSV_MISSING = ("",)
@@ -60,9 +65,21 @@ def coerce(c: Column, dtype: T.DataType, missing: tuple[str, ...] = MISSING) ->
 def typed_from_text(
     df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = (), missing: tuple[str, ...] = MISSING
 ) -> DataFrame:
-    """The text columns of ``df`` coerced to the table's schema (plus ``keep`` columns)."""
+    """The text columns of ``df`` coerced to the table's schema (plus ``keep`` columns).
+
+    ``_unreadable`` marks rows with a value that is there but does not fit its type.
+    """
     cols = [coerce(F.col(c.name), c.dtype, missing).alias(c.name) for c in spec.columns]
-    return df.select(*cols, *keep)
+    lost = [_text(F.col(c.name), missing).isNotNull() & coerce(F.col(c.name), c.dtype, missing).isNull() for c in spec.columns]
+    return df.select(*cols, reduce(Column.__or__, lost).alias(UNREADABLE), *keep)
+
+
+def number_rows(rows: DataFrame, file: str, place: str) -> DataFrame:
+    """Add ``source_row``: the row's 0-based position with files by name and rows by ``place`` (without gaps in a file)."""
+    files = rows.groupBy(file).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = F.coalesce(F.sum("_rows").over(Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = files.select(file, (earlier - F.col("_first")).alias("_offset"))
+    return rows.join(offsets, file).withColumn(SOURCE_ROW, F.col(place) + F.col("_offset")).drop("_offset")
 
 
 def read_csv_export(
@@ -76,10 +93,9 @@ def read_csv_export(
     ``multiline=False`` and let Spark split large files across tasks.
 
     With ``with_position`` (only for whole-file reads) the result gets
-    ``source_row``, the row's 0-based position in its file: a file read whole
-    by one task gives its rows consecutive ids, so the position is the row's
-    id minus the smallest id of its file (a one-row-per-file aggregate joined
-    back), with no sort or window.
+    ``source_row``, the row's 0-based position in the export: a file read whole
+    by one task gives its rows consecutive ids, so only one row for each file
+    is needed to number them all.
     """
     if with_position and not multiline:
         raise ValueError("row positions need whole-file reads (multiline=True)")
@@ -97,9 +113,7 @@ def read_csv_export(
     if not with_position:
         return typed_from_text(raw, spec, missing=CSV_MISSING)
     raw = raw.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_seq"))
-    firsts = raw.groupBy("_file").agg(F.min("_seq").alias("_first"))
-    positioned = raw.join(firsts, "_file").withColumn("source_row", F.col("_seq") - F.col("_first"))
-    return typed_from_text(positioned, spec, keep=("source_row",), missing=CSV_MISSING)
+    return typed_from_text(number_rows(raw, "_file", "_seq"), spec, keep=(SOURCE_ROW,), missing=CSV_MISSING)
 
 
 def compare_by_position(

@@ -6,11 +6,14 @@ every downstream model and report reads the stored parquet, so each result is
 computed once per run and its lineage is cut at every stored table (a lost
 executor recomputes from the last stored table, not from the raw exports).
 
-Every run writes into its own new sub-folder ``<store>/<run id>/``. Nothing is
-overwritten or deleted; a table counts as stored only when Spark's commit
-marker ``_SUCCESS`` is present, so a run stopped part-way never leaves a
-partial table that looks complete, and a restarted run rebuilds the same
-tables in a fresh folder.
+Every run writes into its own new sub-folder ``<store>/<run id>/``, and every
+attempt to write a table into a folder of its own. Nothing is overwritten or
+deleted; a table counts as stored only once its write has returned, so a write
+that breaks off can simply be tried again.
+
+A finished load or build is published: ``<store>/published`` gets a row for each
+table with the folder that holds it. Other sessions find the current tables
+there through ``published``; what a failed run wrote is never listed.
 
 The default store is a folder under the cluster's ``spark.checkpoint.dir``.
 """
@@ -25,10 +28,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.params import DEFAULT, Params
-from ledgerlens.sources.raw import read_raw, read_raw_with_position
+from ledgerlens.sources.raw import POSITION, read_raw, read_raw_with_position
+from ledgerlens.sources.schemas import TABLES
+from ledgerlens.sources.text import SOURCE_ROW, UNREADABLE, read_csv_export
 
+PUBLISHED = "source string, table_name string, path string, published_at timestamp"
 ACCEPTED = "accepted"
 
 
@@ -53,7 +60,11 @@ def store_root(spark: SparkSession) -> str:
 
 
 class Warehouse:
-    """Raw exports in ``source_dir``; clean tables and models stored per run."""
+    """Raw exports in ``source_dir``; clean tables and models stored per run.
+
+    ``source_format`` says how the exports come: "parquet" (``<table>.parquet``)
+    or "csv" (``<table>.csv``); either may be a file or a folder of files.
+    """
 
     def __init__(
         self,
@@ -61,9 +72,13 @@ class Warehouse:
         source_dir: str,
         store_dir: str | None = None,
         params: Params = DEFAULT,
+        source_format: str = "parquet",
     ) -> None:
+        if source_format not in ("parquet", "csv"):
+            raise ValueError(f"unknown source format {source_format}")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
+        self.source_format = source_format
         self.params = params
         base = store_dir or f"{store_root(spark)}/ledgerlens"
         self.run_id = uuid.uuid4().hex[:12]
@@ -88,11 +103,22 @@ class Warehouse:
 
     # ----------------------------------------------------------------- raw
     def raw(self, name: str) -> DataFrame:
+        if self.source_format == "csv":
+            return self._typed(name).drop(SOURCE_ROW, UNREADABLE)
         return read_raw(self.spark, self.source_dir, name)
 
     def raw_with_position(self, name: str) -> DataFrame:
+        """Raw rows with their stored position; rows from text also say whether a value was unreadable."""
+        if self.source_format == "csv":
+            return self._typed(name).withColumnRenamed(SOURCE_ROW, POSITION)
         return read_raw_with_position(self.spark, self.source_dir, name)
 
+    def _typed(self, name: str) -> DataFrame:
+        """A CSV export, parsed once per run."""
+        return self.stored_or_build(
+            f"typed/{name}", lambda: read_csv_export(self.spark, f"{self.source_dir}/{name}.csv", TABLES[name])
+        )
+
     # -------------------------------------------------------------- stored
     def path(self, key: str) -> str:
         return f"{self.run_dir}/{key}"
@@ -102,7 +128,7 @@ class Warehouse:
 
     def store(self, key: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the stored table ``key`` of this run (never overwrites)."""
-        path = self.path(key)
+        path = f"{self.path(key)}/{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -111,6 +137,12 @@ class Warehouse:
         self._schemas[key] = df.schema
         return path
 
+    def publish(self, keys: list[str]) -> None:
+        """Make stored tables the current ones of these exports for all sessions."""
+        rows = [(_absolute(self.source_dir), key.split("/")[-1], self._stored[key]) for key in keys]
+        listed = self.spark.createDataFrame(rows, "source string, table_name string, path string")
+        listed.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.store_dir}/published")
+
     def share_loaded(self, other: "Warehouse") -> None:
         """Use ``other``'s loaded tables (same raw exports) instead of loading again.
 
@@ -171,30 +203,71 @@ class Warehouse:
         return self.stored_or_build(f"models/{name}", lambda: MODEL_BUILDERS[name](self))
 
 
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+def published(spark: SparkSession, source_dir: str, name: str, store_dir: str | None = None) -> DataFrame:
+    """The current model or clean table ``name`` of the exports in ``source_dir``, whichever session made it."""
+    base = (store_dir or f"{store_root(spark)}/ledgerlens").rstrip("/")
+    listed = spark.read.schema(PUBLISHED).parquet(f"{base}/published")
+    own = listed.where((F.col("source") == _absolute(source_dir)) & (F.col("table_name") == name))
+    latest = own.agg(F.max_by("path", "published_at")).first()[0]
+    if latest is None:
+        raise LookupError(f"{name} of {source_dir} has not been published")
+    if name in TABLES:
+        schema = T.StructType([*TABLES[name].schema.fields, T.StructField(ACCEPTED, T.BooleanType())])
+        return spark.read.schema(schema).parquet(latest).where(F.col(ACCEPTED)).drop(ACCEPTED)
+    return spark.read.parquet(latest)
+
+
+_WAREHOUSES: dict[tuple[int, str, str], Warehouse] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def _registry_key(spark: SparkSession, source_dir: str) -> tuple[int, str]:
-    return (id(spark.sparkContext._jsc), os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
+def _absolute(source_dir: str) -> str:
+    return source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
 
 
-def new_run(spark: SparkSession, source_dir: str) -> None:
+def _registry_key(spark: SparkSession, source_dir: str, source_format: str) -> tuple[int, str, str]:
+    return (id(spark.sparkContext._jsc), _absolute(source_dir), source_format)
+
+
+def new_run(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> None:
     """Start a new run for ``source_dir``: the next job loads the exports again.
 
     Use it when the exports in the folder were replaced during a long-lived
     session; earlier runs' folders are left as they are.
     """
     with _REGISTRY_LOCK:
-        _WAREHOUSES.pop(_registry_key(spark, source_dir), None)
+        _WAREHOUSES.pop(_registry_key(spark, source_dir, source_format), None)
+
+
+def run_anew(
+    spark: SparkSession,
+    source_dir: str,
+    work: Callable[[Warehouse], DataFrame],
+    source_format: str = "parquet",
+    keep_loaded: bool = False,
+) -> DataFrame:
+    """Do ``work`` in a new run, which later jobs of the session use if it succeeds.
+
+    With ``keep_loaded`` the new run starts from the clean tables loaded so far.
+    """
+    before = warehouse_for(spark, source_dir, source_format=source_format)
+    fresh = Warehouse(spark, source_dir, params=before.params, source_format=source_format)
+    if keep_loaded:
+        fresh.share_loaded(before)
+    result = work(fresh)
+    with _REGISTRY_LOCK:
+        _WAREHOUSES[_registry_key(spark, source_dir, source_format)] = fresh
+    return result
 
 
-def warehouse_for(spark: SparkSession, source_dir: str, params: Params = DEFAULT) -> Warehouse:
+def warehouse_for(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULT, source_format: str = "parquet"
+) -> Warehouse:
     """The session's warehouse over ``source_dir``: loaded and built at most once."""
-    key = _registry_key(spark, source_dir)
+    key = _registry_key(spark, source_dir, source_format)
     with _REGISTRY_LOCK:
         wh = _WAREHOUSES.get(key)
         if wh is None or wh.params != params:
-            wh = Warehouse(spark, source_dir, params=params)
+            wh = Warehouse(spark, source_dir, params=params, source_format=source_format)
             _WAREHOUSES[key] = wh
         return wh
