@@ -24,6 +24,7 @@ Plan, without a month spine, cross join or range join:
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,22 +97,15 @@ def active_months(wh: Warehouse) -> DataFrame:
 
 
 def snapshot_of(months: DataFrame) -> DataFrame:
-    """Per (customer, month): the covering subscription with the latest start."""
-    chosen = F.max_by(
-        F.struct("subscription_id", "plan_id", "mrr_cents", "seats"),
-        F.struct("started_at", "subscription_id"),
-    )
-    return months.groupBy("customer_id", "month").agg(
-        chosen.alias("pick"), F.count(F.lit(1)).alias("covering")
-    ).select(
-        "customer_id",
-        "month",
-        F.col("pick.subscription_id").alias("subscription_id"),
-        F.col("pick.plan_id").alias("plan_id"),
-        F.col("pick.mrr_cents").alias("mrr_cents"),
-        F.col("pick.seats").alias("seats"),
-        "covering",
-    )
+    """Per (customer, month): the covering subscription with the latest start (the greater id on a tie).
+
+    Start and id are ordered as one number, which Spark can aggregate by hash;
+    a struct would make it sort all rows.
+    """
+    start = F.unix_date("started_at").cast("decimal(10,0)") * F.lit(Decimal(10**20))
+    latest = start + F.col("subscription_id").cast("decimal(20,0)")
+    chosen = [F.max_by(c, latest).alias(c) for c in ("subscription_id", "plan_id", "mrr_cents", "seats")]
+    return months.groupBy("customer_id", "month").agg(*chosen, F.count(F.lit(1)).alias("covering"))
 
 
 def monthly_snapshot(wh: Warehouse) -> DataFrame:
