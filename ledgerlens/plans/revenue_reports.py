@@ -164,8 +164,8 @@ def waterfall_totals(wh: Warehouse, start_month=None, end_month=None) -> DataFra
     """
     o = _overview(wh)
     bounds = o.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    lo = F.lit(start_month) if start_month is not None else F.col("lo")
-    hi = F.lit(end_month) if end_month is not None else F.col("hi")
+    lo = F.lit(start_month).cast("date") if start_month is not None else F.col("lo")
+    hi = F.lit(end_month).cast("date") if end_month is not None else F.col("hi")
     ranged = beside(o, bounds).where(F.col("month").between(lo, hi))
     totals = ranged.agg(
         F.first(lo).alias("start_month"),

@@ -113,6 +113,8 @@ def test_report_options(spark):
     folder = write_source(spark, _tables("Acme"))
     january = {"start_month": D(2024, 1, 1), "end_month": D(2024, 1, 1)}
     assert jobs.waterfall_totals(spark, folder).collect() != jobs.waterfall_totals(spark, folder, **january).collect()
+    as_text = {name: str(month) for name, month in january.items()}
+    assert jobs.waterfall_totals(spark, folder, **as_text).collect() == jobs.waterfall_totals(spark, folder, **january).collect()
     assert [jobs.cohort_snapshot(spark, folder, period=p).count() for p in (2, 200)] == [2, 0]
     assert [jobs.account_drilldown(spark, folder, segment=s).count() for s in ("smb", "enterprise", "mid_market")] == [1, 1, 0]
     assert jobs.account_drilldown(spark, folder, segment="smb", risk_tier="no such tier").count() == 0
