@@ -7,6 +7,10 @@ further look. Around the others, the match is extended both ways to the whole
 window and compared with the first place that has the same lines. Windows that
 are not the first of their kind join into runs, and the runs are deleted.
 
+A short line may repeat by chance, so fewer than ``min_lines`` lines count only
+where they hold ``min_words`` words or are the whole text. Their windows go the
+same way; other short windows are looked at only if some text consists of them.
+
 All of it is DataFrame code. Groups of equal windows are only ever reduced to
 their first place, so a passage that fills a third of all documents costs no
 more than its rows.
@@ -17,63 +21,80 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import stored
+
 MIN_LINES = 3
+#: Runs of fewer lines count from this many words on; words are what stands between white space.
+MIN_WORDS = 50
+
 
+def _lines(text: str) -> Column:
+    return F.split(text, "\n", -1)
 
-def _rightmost_least(window: str, size: int) -> tuple[Column, Column]:
-    """The least hash of a window and its last offset there."""
-    hashes = [F.col(window)[str(k)] for k in range(size)]
+
+def _window(size: int, min_lines: int, min_words: int) -> Column:
+    """The first ``size`` lines of ``ahead``: fingerprint, its place, a hash of all lines, and whether a repeat is deleted; null for blank lines or past the end."""
+    lines = [F.col("ahead")[str(k)] for k in range(size)]
+    hashes = [line["hash"] for line in lines]
     least = F.least(*hashes) if size > 1 else hashes[0]
-    offset = F.lit(0)
-    for k, value in enumerate(hashes):
-        offset = F.when(value == least, k).otherwise(offset)
-    return least, offset
-
-
-def _windows(docs: DataFrame, size: int) -> DataFrame:
-    """A row for each window: where it starts, its fingerprint, and a hash of all its lines."""
-    hashes = F.transform(F.split("text", "\n", -1), lambda line: F.xxhash64(line))
-    parts = [F.slice(hashes, k + 1, F.greatest(F.size(hashes) - (size - 1), F.lit(0))).alias(str(k)) for k in range(size)]
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "version", F.posexplode(F.arrays_zip(*parts)).alias("start", "window"))
-    least, offset = _rightmost_least("window", size)
-    lines = [F.col("window")[str(k)] for k in range(size)]
-    blank = F.xxhash64(F.lit(""))
-    some_text = F.lit(False)
-    for line in lines:
-        some_text = some_text | (line != blank)
-    return rows.where(some_text).select("doc_id", "version", "start", least.alias("fingerprint"), (F.col("start") + offset).alias("place"), F.xxhash64(F.lit(size), *lines).alias("content"))
-
-
-def later_repeats(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Starts of windows whose lines occur at an earlier place: doc_id, version, starts (sorted)."""
-    windows = _windows(docs, min_lines)
+    offset, some_text, words = F.lit(0), F.lit(False), F.lit(0)
+    for k, line in enumerate(lines):
+        offset = F.when(line["hash"] == least, k).otherwise(offset)
+        some_text = some_text | (line["hash"] != F.xxhash64(F.lit("")))
+        words = words + line["words"]
+    counts = F.lit(True) if size == min_lines else (words >= min_words) | (F.col("n_lines") == size)
+    found = F.struct(
+        F.lit(size).alias("size"), least.alias("fingerprint"), (F.col("start") + offset).alias("place"), F.xxhash64(F.lit(size), *hashes).alias("content"), counts.alias("counts")
+    )
+    return F.when((F.col("start") + size <= F.col("n_lines")) & some_text, found)
+
+
+def _windows(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """A row for each window of up to ``min_lines`` lines: where it starts, and the fields of ``_window``."""
+    measured = F.transform(_lines("text"), lambda line: F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words")))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "version", measured.alias("lines"))
+    ahead = F.arrays_zip(*[F.slice("lines", k + 1, F.size("lines")).alias(str(k)) for k in range(min_lines)])
+    rows = texts.select("doc_id", "version", F.size("lines").alias("n_lines"), F.posexplode(ahead).alias("start", "ahead"))
+    found = F.array_compact(F.array(*[_window(size, min_lines, min_words) for size in range(1, min_lines + 1)]))
+    return rows.select("doc_id", "version", "start", F.inline(found))
+
+
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines in windows that occur at an earlier place: doc_id, version, places (sorted)."""
+    every = stored(docs.sparkSession, _windows(docs, min_lines, min_words))
+    windows = every.where("counts")
+    if min_lines > 1:
+        short_texts = _windows(docs.where(F.size(_lines("text")) < min_lines), min_lines, min_words).where("counts").select("content").distinct()
+        windows = windows.union(every.where(~F.col("counts")).join(short_texts, "content", "left_semi").select(*every.columns))
     at = F.struct("doc_id", "version", "place")
     shared = windows.groupBy("fingerprint").agg(F.min(at).alias("first"), F.max(at).alias("last")).where(F.col("first") != F.col("last")).select("fingerprint")
     matched = windows.join(shared, "fingerprint")
     start = F.struct("doc_id", "version", "start")
     firsts = matched.groupBy("fingerprint", "content").agg(F.min(start).alias("first"), F.max(start).alias("last")).where(F.col("first") != F.col("last"))
-    later = matched.join(firsts.select("fingerprint", "content", "first"), ["fingerprint", "content"]).where(start > F.col("first"))
-    return later.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    later = matched.where("counts").join(firsts.select("fingerprint", "content", "first"), ["fingerprint", "content"]).where(start > F.col("first"))
+    lines = later.select("doc_id", "version", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("line"))
+    return lines.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set("line")).alias("places"))
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """A row for each row of ``docs``: its other columns as struct ``row``, the text that stays, ``n_lines`` and ``n_removed``.
 
-    A line goes if it lies in a run of at least ``min_lines`` lines that also
-    occurs earlier, in the order of doc_id (null first), then of lines. What
-    occurs earlier is judged on the input. Runs of blank lines only are no
-    repeats, and texts with fewer lines have none. A null text stays null and
-    has 0 lines. Rows that repeat both doc_id and text get the same result.
+    A line goes if it lies in a run that also occurs earlier, in the order of
+    doc_id (null first), then of lines. The run must have ``min_lines`` lines
+    or ``min_words`` words, or be the whole text. What occurs earlier is judged
+    on the input. Runs of blank lines only are no repeats. A null text stays
+    null and has 0 lines. Rows that repeat both doc_id and text get the same
+    result.
     """
-    found = later_repeats(docs.select("doc_id", F.xxhash64("text").alias("version"), "text"), min_lines).select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "starts")
+    found = repeated_lines(docs.select("doc_id", F.xxhash64("text").alias("version"), "text"), min_lines, min_words).select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "places")
     others = [F.col(name) for name in docs.columns if name != "text"]
-    lines = docs.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"))
+    lines = docs.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("version"), _lines("text").alias("lines"))
     both = lines.join(found, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v")), "left")
-    starts, n = F.col("starts"), F.size("lines")
-    begins = F.filter(starts, lambda s, i: (i == 0) | (s > F.get(starts, i - 1) + min_lines))
-    ends = F.transform(F.filter(starts, lambda s, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > s + min_lines)), lambda s: s + min_lines)
+    places, n = F.col("places"), F.size("lines")
+    begins = F.filter(places, lambda p, i: (i == 0) | (p > F.get(places, i - 1) + 1))
+    ends = F.transform(F.filter(places, lambda p, i: (i == F.size(places) - 1) | (F.get(places, i + 1) > p + 1)), lambda p: p + 1)
     kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(0)), ends), F.concat(begins, F.array(n)), lambda a, b: F.slice("lines", a + 1, b - a)))
-    final = F.when(starts.isNull(), F.col("lines")).otherwise(kept)
+    final = F.when(places.isNull(), F.col("lines")).otherwise(kept)
     return both.select("row", final.alias("kept"), F.when(F.col("lines").isNull(), 0).otherwise(n).alias("n_lines")).select(
         "row", F.array_join("kept", "\n").alias("text"), "n_lines", F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_removed")
     )

@@ -34,15 +34,17 @@ def test_language_profiles(spark):
     assert made(spark, ["toki"]).select(language.identifier({})(F.col("text")).alias("f")).first().f.lang == "und"
 
 
-def without_lines(docs, size):
+def without_lines(docs, size, words=50):
     seen, out = set(), []
     for i, text in sorted(docs):
         lines, gone = (text or "").split("\n"), set()
-        for k in range(len(lines) - size + 1):
-            window = tuple(lines[k : k + size])
-            if any(window) and window in seen:
-                gone |= set(range(k, k + size))
-            seen.add(window)
+        for k in range(len(lines)):
+            for n in range(1, min(size, len(lines) - k) + 1):
+                window = tuple(lines[k : k + n])
+                counts = n in (size, len(lines)) or len(" ".join(window).split()) >= words
+                if counts and any(window) and window in seen:
+                    gone |= set(range(k, k + n))
+                seen.add(window)
         out.append((i, None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone)))
     return out
 
@@ -55,6 +57,21 @@ def test_repeated_lines(spark, size):
     assert sorted(tuple(r)[:3] for r in found.collect()) == without_lines(list(enumerate(texts)), size)
 
 
+def test_repeated_lines_with_many_words(spark):
+    rnd = random.Random(6)
+    lines = ["", *[" ".join(word(rnd) for _ in range(rnd.randint(1, 7))) for _ in range(40)]]
+    texts = ["\n".join(rnd.choices(lines, k=rnd.choice([1, 2, 3, 6, 12]))) for _ in range(80)]
+    found = line_dedup.without_repeated_lines(made(spark, texts), 3, 6).select("row.doc_id", "text", "n_removed")
+    assert sorted(tuple(r) for r in found.collect()) == without_lines(list(enumerate(texts)), 3, 6)
+
+
+def test_a_long_line_and_a_short_text_are_repeats(spark):
+    passage = " ".join(["word"] * 50)
+    docs = made(spark, [f"one\n{passage}\ntwo\nthree", f"four\n{passage}\ntwo\nfive", "two", "six\nseven", "six\nseven", "six\neight"])
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).select("row.doc_id", "text").collect()}
+    assert kept == {0: f"one\n{passage}\ntwo\nthree", 1: "four\nfive", 2: "", 3: "six\nseven", 4: "", 5: "six\neight"}
+
+
 def test_repeated_rows_without_id_keep_their_lines(spark):
     docs = made(spark, ["a\nb\nc"] * 3, [None, None, 5])
     assert sorted(r.n_removed for r in line_dedup.without_repeated_lines(docs).collect()) == [0, 0, 3]
