@@ -17,11 +17,16 @@ from ledgerlens.llm.common import fold, read_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents in some language: those without a letter, or without any n-gram that a known language has, go."""
+    """Documents in some known language: those without a letter, or too far from every language of the labelled documents, go."""
     profiles = language.learn_profiles(docs.where(fold("doc_id", 4) != 2))
     if not profiles:
         return docs
-    return docs.where(language.identifier(profiles)(docs["text"])["score"] > 0)
+    identify = language.identifier(profiles)
+    found = identify(docs["text"])
+    known = found["score"] > 0
+    for name, least in language.least_scores(docs.where(fold("doc_id", 4) == 2), identify).items():
+        known = known & ((found["lang"] != name) | (found["score"] >= least))
+    return docs.where(known)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 #: Language given to a document without text or without a letter.
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
+#: A text is in a language if it scores this share of what all but a thousandth of the labelled texts score.
+LEAST_SHARE = 0.7
 SPACE = 32
 #: N-grams that a task gathers before it counts them.
 PENDING = 1 << 20
@@ -134,3 +136,14 @@ def identifier(profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE) -> Cal
             yield pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
     return identify
+
+
+def least_scores(docs: DataFrame, identify: Callable[[Column], Column], text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """The least score of a text in each language, from labelled documents that the profiles were not learned from.
+
+    It lies well below nearly all of their scores, so that unusual texts stay;
+    other languages and random letters score lower still.
+    """
+    found = docs.where(F.col(lang).isNotNull()).select(identify(F.col(text)).alias("found")).select("found.lang", "found.score")
+    low = found.groupBy("lang").agg(F.percentile_approx("score", 0.001, 100_000).alias("low")).collect()
+    return {row["lang"]: LEAST_SHARE * row["low"] for row in low}

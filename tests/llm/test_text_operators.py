@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates, quality, substring_dedup, token_counts, toxicity
 
 TEXT = "doc_id long, text string, row string, found string, version int"
@@ -34,6 +35,17 @@ def test_language_profiles(spark):
     assert made(spark, ["toki"]).select(language.identifier({})(F.col("text")).alias("f")).first().f.lang == "und"
 
 
+def test_texts_in_no_known_language_go(spark):
+    rnd = random.Random(7)
+    say = {"xx": ["kala", "muna", "toki", "pona"], "yy": ["brst", "grft", "schm", "zwlf"]}
+    rows = [(i, lang, " ".join(rnd.choices(say[lang], k=30))) for i, lang in enumerate(["xx", "yy"] * 40)]
+    # Made-up texts: the first two share single letters with the languages, the last two are short but in one.
+    rows += [(100, None, "vexo dujiva hequo wixa dove"), (101, None, "qtdxj wvtqn djrvx"), (102, None, "123"), (103, None, "toki"), (104, None, "grft schm")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {*range(80), 103, 104}
+
+
 def without_lines(docs, size, words=50):
     seen, out = set(), []
     for i, text in sorted(docs):
