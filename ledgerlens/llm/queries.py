@@ -12,12 +12,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates, quality, substring_dedup, token_counts, toxicity, vector_search
+from ledgerlens.llm import (
+    byte_pairs,
+    decontamination,
+    language,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    periodic_runs,
+    quality,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    vector_search,
+    whitening,
+)
 from ledgerlens.llm.common import fold, is_held_out, read_table, stored
+from ledgerlens.operators.sequence import sequenced
 
 #: Scores from here on count as label 1.
 CUTOFF = 0.3
 TOKEN_LIMIT = 512
+#: A mix has this many times the words of all sources, which have these weights by turns in the order of their names.
+MIX_SHARE = 1.5
+MIX_WEIGHTS = (3, 1, 2)
 
 
 def _tokenizer(name: str, tokenizer_dir: str | None) -> str:
@@ -115,3 +133,56 @@ def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: s
     docs = read_table(spark, source_dir, "documents")
     sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count(docs["text"]).alias("n_tokens"))
     return sizes.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document (doc_id, text): their number, the longest, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs()(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.text")
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run["length"]).alias("shortness"), run["start"].alias("start"), run["period"].alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    length, period = -F.col("longest.shortness"), F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_components(spark: SparkSession, vectors: DataFrame) -> DataFrame:
+    """The whitened components of all complete ``vectors`` (vec_id, vector: array of long), a row for each.
+
+    Also the number of vectors, each one's exact ``deviation`` (null if beyond a
+    long), the share of the variance that a component explains, and how far the
+    result is from uncorrelated components of variance one.
+    """
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    rows = stored(spark, whitening.whitened(vectors.select("vec_id", "vector"), model))
+    explained = F.array(*[F.lit(float(part)) for part in model.variances / (model.variance or 1.0)])
+    return rows.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document a mix of all sources by weight takes: doc_id, size, source_size, target, taken (in words)."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        ranked = sequenced(sources, [], [F.col("source").asc_nulls_last()], rank="place")
+        return ranked.withColumn("weight", F.get(F.array(*map(F.lit, MIX_WEIGHTS)), (F.col("place") - 1) % len(MIX_WEIGHTS)))
+
+    mix = mixing.mixture(spark, read_table(spark, source_dir, "documents"), weigh, share=MIX_SHARE)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
