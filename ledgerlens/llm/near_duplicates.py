@@ -257,14 +257,22 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, threshold: floa
     return placed.join(least, "root", "left").select("doc_id", "text_id", own.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def one_of_each(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def one_of_each(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, before: DataFrame | None = None) -> DataFrame:
     """``docs`` with one document of each class, that with the least id; all columns stay.
 
     Rows that repeat both id and text count as one. Documents without words, or
-    without an id, all stay.
+    without an id, all stay. ``before`` holds earlier texts of some documents
+    (doc_id, text, and text_id: a hash of the text now): a document also goes if
+    its earlier text is a near duplicate of any text of a document before it.
     """
-    classes = near_duplicate_classes(spark, docs, threshold)
-    goes = classes.where("doc_id != class_id").select(F.col("doc_id").alias("id"), "text_id").distinct()
+    texts = docs.select("doc_id", "text")
+    classes = near_duplicate_classes(spark, texts if before is None else texts.union(before.select("doc_id", "text")), threshold)
+    later = classes.where("doc_id != class_id").select(F.col("doc_id").alias("id"), "text_id")
+    if before is not None:
+        later = stored(spark, later)
+        changed = before.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("was"), F.col("text_id").alias("now"))
+        later = later.union(later.join(changed.withColumnRenamed("was", "text_id"), ["id", "text_id"]).select("id", "now"))
+    goes = later.distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_id"))
     stays = rows.join(goes, ["id", "text_id"], "left_anti")
     whole = stays.where(F.col("id").isNull() | (F.trim(F.coalesce("row.text", F.lit(""))) == ""))
