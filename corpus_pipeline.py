@@ -36,9 +36,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
     return left.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
+def _texts_before_cuts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Whole texts of the documents that have lost lines since they came: doc_id, text, and text_id, a hash of the text now."""
+    came = read_table(spark, source_dir, "documents").select("doc_id", F.xxhash64("text").alias("was"), F.col("text").alias("whole"))
+    now = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    changed = came.select("doc_id", "was").join(now.select("doc_id", "text_id"), "doc_id").where("was != text_id").distinct()
+    both = changed.join(came, ["doc_id", "was"]).join(now, ["doc_id", "text_id"])
+    cut = F.size(F.array_except(F.split("text", "\n", -1), F.split("whole", "\n", -1))) == 0
+    return both.where(cut).select("doc_id", F.col("whole").alias("text"), "text_id").distinct()
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each near-duplicate class."""
-    return near_duplicates.one_of_each(spark, docs)
+    """One document of each near-duplicate class.
+
+    A near copy may have lost most lines that it shares with its original, and
+    the rest resembles nothing. So documents are compared both as they are and
+    as they came, and no leftovers of copies stay.
+    """
+    return near_duplicates.one_of_each(spark, docs, before=stored(spark, _texts_before_cuts(spark, docs, source_dir)))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
