@@ -25,8 +25,8 @@ from ledgerlens.llm.common import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: The longest passage, as a share of its source's target.
 PASSAGE = 0.01
-#: Documents of a source that are laid out in one task.
-STRETCH = 100_000
+#: Documents of a source that are laid out together.
+STRETCH = 5_000
 #: Offsets are fractions with this denominator, so that adding them is exact.
 OFFSETS = 1024
 
@@ -89,7 +89,9 @@ def mixture(
     stretches = placed.groupBy("source", "stretch").agg(F.sum("passages").alias("all"))
     earlier = F.sum("all").over(Window.partitionBy("source").orderBy("stretch")) - F.col("all")
     offsets = stretches.select(F.col("source").alias("name"), F.col("stretch").alias("at"), earlier.alias("offset"))
-    order = Window.partitionBy("source", "stretch").orderBy(F.col("size") / F.greatest("passages", F.lit(1)), "version", "doc_id")
+    # Passages lie from short to long and back, so that neighbours are about alike, also where stretches meet.
+    length = F.col("size") / F.greatest("passages", F.lit(1))
+    order = Window.partitionBy("source", "stretch").orderBy(F.when(F.col("stretch") % 2 == 0, length).otherwise(-length), "version", "doc_id")
     laid = placed.withColumn("within", F.sum("passages").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("passages"))
     joined = laid.join(offsets, F.col("source").eqNullSafe(F.col("name")) & (F.col("stretch") == F.col("at")), "left")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
