@@ -46,6 +46,16 @@ def load_raw_tables(spark: SparkSession, source_dir: str, source_format: str = "
     return run_anew(spark, source_dir, load.load_raw_tables, source_format)
 
 
+def load_csv_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the twelve CSV exports anew; rows read, loaded, quarantined and unreadable per table."""
+    return run_anew(spark, source_dir, load.load_csv_exports, "csv")
+
+
+def unreadable_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of CSV exports that cannot be read, with their text and what is wrong."""
+    return load.unreadable_rows(warehouse_for(spark, source_dir, source_format="csv"))
+
+
 ingest_quarantine = _job(load.ingest_quarantine, "Every rejected raw row with the first rule it breaks.")
 ingest_dedup = _job(load.ingest_dedup, "Rows read and kept per table after dropping repeated keys.")
 raw_row_counts = _job(load.raw_row_counts, "Rows of each clean table.")

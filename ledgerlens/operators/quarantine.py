@@ -3,13 +3,15 @@
 Each raw row gets ``reason`` = the first rule it breaks, in this order:
 
 1. ``duplicate`` — a key of the row was stored earlier (see ``dedup``);
-2. ``unreadable`` — a text value does not fit its column's type (text exports only);
-3. ``not_null`` — a required column is NULL;
-4. ``domain`` — a categorical value is outside its value set (exact text);
-5. ``check`` — a numeric or date check fails (SQL semantics: NULL passes);
-6. ``orphan`` — a non-NULL reference has no row among the *clean* rows of the
+2. ``not_null`` — a required column is NULL;
+3. ``domain`` — a categorical value is outside its value set (exact text);
+4. ``check`` — a numeric or date check fails (SQL semantics: NULL passes);
+5. ``orphan`` — a non-NULL reference has no row among the *clean* rows of the
    parent table.
 
+Rows of text exports that cannot be read (``unreadable``) are taken out before,
+so that they never stand in the way of a readable row with the same key.
+
 ``reason`` is NULL for rows that load. All rules except the reference check are
 row-local expressions. For a reference, the distinct referenced values are
 compared with the parent's clean keys (key sets only), and the few values
@@ -27,10 +29,10 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.dedup import DUPLICATE, apply_repeated, repeated_key_sets
 from ledgerlens.operators.joins import join_measured, measure
 from ledgerlens.sources.schemas import TableSpec
-from ledgerlens.sources.text import UNREADABLE
 
 REASON = "quarantine_reason"
-REASONS = ("duplicate", "unreadable", "not_null", "domain", "check", "orphan")
+UNREADABLE_ROW = "unreadable"
+REASONS = (UNREADABLE_ROW, "duplicate", "not_null", "domain", "check", "orphan")
 
 
 def _any(conditions: list[Column]) -> Column:
@@ -90,7 +92,6 @@ def annotate(
         orphan_flags.append(F.coalesce(F.col(f"_missing_{i}"), F.lit(False)))
     reason = (
         F.when(F.col(DUPLICATE), F.lit("duplicate"))
-        .when(F.col(UNREADABLE) if UNREADABLE in rows.columns else F.lit(False), F.lit("unreadable"))
         .when(not_null_violation(spec), F.lit("not_null"))
         .when(domain_violation(spec), F.lit("domain"))
         .when(check_violation(spec), F.lit("check"))

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import DUPLICATE, apply_repeated, repeated_key_sets
 from ledgerlens.operators.joins import measure
-from ledgerlens.operators.quarantine import REASON, annotate
+from ledgerlens.operators.quarantine import REASON, UNREADABLE_ROW, annotate
 from ledgerlens.operators.scalars import beside
 from ledgerlens.sources.schemas import LOAD_ORDER, TABLES
+from ledgerlens.sources.text import RECORD, SOURCE_ROW, UNREADABLE
 from ledgerlens.warehouse import ACCEPTED, Warehouse
 
 
@@ -39,11 +40,10 @@ def load_table(wh: Warehouse, name: str) -> None:
         rows = wh.raw_with_position(name)
         parents = {parent: wh.stored_clean(parent) for _, parent, _ in spec.references}
         annotated, sides = annotate(spec, rows, parents)
-        out = annotated.select(
-            *spec.column_names,
-            F.col(REASON),
-            F.col(REASON).isNull().alias(ACCEPTED),
-        )
+        rows = annotated.select(*spec.column_names, REASON)
+        if wh.source_format == "csv":
+            rows = rows.union(wh.unreadable(name).select(*spec.column_names, F.lit(UNREADABLE_ROW)))
+        out = rows.withColumn(ACCEPTED, F.col(REASON).isNull())
         try:
             wh.store(key, out, partition_by=[ACCEPTED])
         finally:
@@ -92,6 +92,31 @@ def load_raw_tables(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_csv_exports(wh: Warehouse) -> DataFrame:
+    """Load CSV exports and publish the clean tables; per table: rows_read, rows_loaded, rows_quarantined, rows_unreadable.
+
+    Unreadable rows take no part in the other rules; ``unreadable_rows`` lists
+    them with their text.
+    """
+    counts = load_raw_tables(wh)
+    unreadable = reduce(
+        DataFrame.unionByName,
+        [wh.unreadable(spec.name).agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("rows_unreadable")) for spec in LOAD_ORDER],
+    )
+    return counts.join(unreadable, "table_name").select(
+        "table_name", "rows_read", "rows_loaded", (F.col("rows_quarantined") - F.col("rows_unreadable")).alias("rows_quarantined"), "rows_unreadable"
+    )
+
+
+def unreadable_rows(wh: Warehouse) -> DataFrame:
+    """Every row of CSV exports that cannot be read: table_name, source_row, problem and the row's text."""
+    parts = [
+        wh.unreadable(spec.name).select(F.lit(spec.name).alias("table_name"), SOURCE_ROW, F.col(UNREADABLE).alias("problem"), F.col(RECORD).alias("record"))
+        for spec in LOAD_ORDER
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ingest_quarantine(wh: Warehouse) -> DataFrame:
     """Every rejected raw row: table_name, record_id (its first column), reason."""
     parts = [
@@ -126,7 +151,8 @@ def ingest_dedup(wh: Warehouse) -> DataFrame:
             F.count_if(F.coalesce(F.col(REASON) != "duplicate", F.lit(True))).alias("rows_kept"),
         )
         repeated = (
-            rows.groupBy(spec.primary_key)
+            rows.where(F.coalesce(F.col(REASON) != UNREADABLE_ROW, F.lit(True)))
+            .groupBy(spec.primary_key)
             .agg(F.count(F.lit(1)).alias("n"))
             .agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
         )

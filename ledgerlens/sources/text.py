@@ -11,25 +11,32 @@ the scan's generated code.
 
 Integers are parsed through a 38-digit decimal, never through a double, so a
 64-bit key such as 8523395302416789214 survives ``8523395302416789214.0``.
-Text columns keep their spaces and case.
+Text columns keep their spaces and case. A value must have its form from end to
+end: ``2024-01-05x`` is no date, ``25.5`` no integer and ``1.234`` no amount
+with two digits. A row with such a value, or with too few or too many fields, is
+unreadable; it is kept with its text and what is wrong with it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.schemas import TableSpec
 
-#: Row position over all files of an export, and whether a value of the row did not fit its type.
+#: Row position over all files of an export; what makes a row unreadable (null if nothing), and such a row's text.
 SOURCE_ROW = "source_row"
 UNREADABLE = "_unreadable"
+RECORD = "_record"
+WRONG_FIELDS = "wrong number of fields"
+MALFORMED = "_malformed"
 #: Forms of a missing value in all-text tables; in CSV exports only an empty field is one.
 MISSING = ("", "NaN", "NaT")
 CSV_MISSING = ("",)
+DAY = r"\d{4}-\d\d-\d\d"
+ZONE = r"(Z|[+-]\d\d:?\d\d)"
+TIME = rf"\d\d:\d\d(:\d\d(\.\d{{1,9}})?)?{ZONE}?"
 TRUE_WORDS = ("true", "t", "1", "yes")
 FALSE_WORDS = ("false", "f", "0", "no")
 
@@ -43,22 +50,19 @@ def coerce(c: Column, dtype: T.DataType, missing: tuple[str, ...] = MISSING) ->
     s = _text(c, missing)
     if isinstance(dtype, T.StringType):
         return s
+    s = F.trim(s)
     if isinstance(dtype, T.BooleanType):
-        low = F.lower(F.trim(s))
+        low = F.lower(s)
         return F.when(low.isin(*TRUE_WORDS), F.lit(True)).when(low.isin(*FALSE_WORDS), F.lit(False))
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        as_decimal = F.trim(s).try_cast(T.DecimalType(38, 6))
-        whole = F.when(as_decimal == F.floor(as_decimal), as_decimal)
-        return whole.try_cast(dtype)
+        return F.when(s.rlike(r"^[+-]?\d+(\.0*)?$"), s).try_cast(T.DecimalType(38, 0)).try_cast(dtype)
     if isinstance(dtype, T.DecimalType):
-        return F.trim(s).try_cast(dtype)
+        return F.when(s.rlike(rf"^[+-]?\d+(\.\d{{0,{dtype.scale}}}0*)?$"), s).try_cast(dtype)
     if isinstance(dtype, T.DateType):
-        return F.substring(F.trim(s), 1, 10).try_cast(T.DateType())
+        return F.when(s.rlike(rf"^{DAY}([T ]{TIME})?$"), F.substring(s, 1, 10)).try_cast(T.DateType())
     if isinstance(dtype, T.TimestampType):
-        iso = F.regexp_replace(F.trim(s), " ", "T")
-        has_zone = iso.rlike(r"(Z|[+-]\d\d:?\d\d)$")
-        explicit = F.when(has_zone, iso).otherwise(F.concat(iso, F.lit("Z")))
-        return explicit.try_cast(T.TimestampType())
+        full = F.when(s.rlike(rf"^{DAY}[T ]{TIME}$"), F.regexp_replace(s, " ", "T")).when(s.rlike(rf"^{DAY}$"), F.concat(s, F.lit("T00:00:00")))
+        return F.when(full.rlike(rf"T.*{ZONE}$"), full).otherwise(F.concat(full, F.lit("Z"))).try_cast(T.TimestampType())
     return s.try_cast(dtype)
 
 
@@ -67,11 +71,12 @@ def typed_from_text(
 ) -> DataFrame:
     """The text columns of ``df`` coerced to the table's schema (plus ``keep`` columns).
 
-    ``_unreadable`` marks rows with a value that is there but does not fit its type.
+    ``_unreadable`` names the columns of a row whose value is there but does not
+    fit its type; it is null for other rows.
     """
     cols = [coerce(F.col(c.name), c.dtype, missing).alias(c.name) for c in spec.columns]
-    lost = [_text(F.col(c.name), missing).isNotNull() & coerce(F.col(c.name), c.dtype, missing).isNull() for c in spec.columns]
-    return df.select(*cols, reduce(Column.__or__, lost).alias(UNREADABLE), *keep)
+    lost = [F.when(_text(F.col(c.name), missing).isNotNull() & coerce(F.col(c.name), c.dtype, missing).isNull(), F.lit(c.name)) for c in spec.columns]
+    return df.select(*cols, F.nullif(F.concat_ws(", ", *lost), F.lit("")).alias(UNREADABLE), *keep)
 
 
 def number_rows(rows: DataFrame, file: str, place: str) -> DataFrame:
@@ -96,10 +101,14 @@ def read_csv_export(
     ``source_row``, the row's 0-based position in the export: a file read whole
     by one task gives its rows consecutive ids, so only one row for each file
     is needed to number them all.
+
+    ``_unreadable`` says what is wrong with a row, and ``_record`` keeps the text
+    of such rows. A file whose header names other columns ends the read with an
+    error, so that no value lands in the wrong column.
     """
     if with_position and not multiline:
         raise ValueError("row positions need whole-file reads (multiline=True)")
-    text_schema = T.StructType([T.StructField(c.name, T.StringType()) for c in spec.columns])
+    text_schema = T.StructType([T.StructField(name, T.StringType()) for name in [*spec.column_names, MALFORMED]])
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
@@ -107,13 +116,19 @@ def read_csv_export(
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
-        .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", MALFORMED)
         .csv(path)
     )
-    if not with_position:
-        return typed_from_text(raw, spec, missing=CSV_MISSING)
-    raw = raw.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_seq"))
-    return typed_from_text(number_rows(raw, "_file", "_seq"), spec, keep=(SOURCE_ROW,), missing=CSV_MISSING)
+    raw = raw.withColumn(RECORD, F.coalesce(MALFORMED, F.to_csv(F.struct(*spec.column_names), {"escape": '"'})))
+    keep = (MALFORMED, RECORD)
+    if with_position:
+        raw = number_rows(raw.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_seq")), "_file", "_seq")
+        keep += (SOURCE_ROW,)
+    typed = typed_from_text(raw, spec, keep, CSV_MISSING)
+    problem = F.when(F.col(MALFORMED).isNotNull(), F.lit(WRONG_FIELDS)).otherwise(F.col(UNREADABLE))
+    return typed.withColumn(UNREADABLE, problem).withColumn(RECORD, F.when(F.col(UNREADABLE).isNotNull(), F.col(RECORD))).drop(MALFORMED)
 
 
 def compare_by_position(

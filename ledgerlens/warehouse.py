@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from ledgerlens.params import DEFAULT, Params
 from ledgerlens.sources.raw import POSITION, read_raw, read_raw_with_position
 from ledgerlens.sources.schemas import TABLES
-from ledgerlens.sources.text import SOURCE_ROW, UNREADABLE, read_csv_export
+from ledgerlens.sources.text import RECORD, SOURCE_ROW, UNREADABLE, read_csv_export
 
 PUBLISHED = "source string, table_name string, path string, published_at timestamp"
 ACCEPTED = "accepted"
@@ -104,15 +104,19 @@ class Warehouse:
     # ----------------------------------------------------------------- raw
     def raw(self, name: str) -> DataFrame:
         if self.source_format == "csv":
-            return self._typed(name).drop(SOURCE_ROW, UNREADABLE)
+            return self.raw_with_position(name).drop(POSITION)
         return read_raw(self.spark, self.source_dir, name)
 
     def raw_with_position(self, name: str) -> DataFrame:
-        """Raw rows with their stored position; rows from text also say whether a value was unreadable."""
+        """Raw rows with their stored position; unreadable rows of text exports are left out."""
         if self.source_format == "csv":
-            return self._typed(name).withColumnRenamed(SOURCE_ROW, POSITION)
+            return self._typed(name).where(F.col(UNREADABLE).isNull()).drop(UNREADABLE, RECORD).withColumnRenamed(SOURCE_ROW, POSITION)
         return read_raw_with_position(self.spark, self.source_dir, name)
 
+    def unreadable(self, name: str) -> DataFrame:
+        """Rows of a CSV export that cannot be read: the raw columns as far as they can, ``source_row``, what is wrong and the row's text."""
+        return self._typed(name).where(F.col(UNREADABLE).isNotNull())
+
     def _typed(self, name: str) -> DataFrame:
         """A CSV export, parsed once per run."""
         return self.stored_or_build(

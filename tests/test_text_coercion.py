@@ -28,6 +28,19 @@ CASES = [
     (T.TimestampType(), "2024-01-05 07:08:09", dt.datetime(2024, 1, 5, 7, 8, 9)),
     (T.TimestampType(), "NaT", None),
     (T.DecimalType(10, 2), "12.30", Decimal("12.30")),
+    (T.IntegerType(), "25.0000001", None),
+    (T.IntegerType(), "1e3", None),
+    (T.ShortType(), "40000", None),
+    (T.DateType(), "2024-01-05x", None),
+    (T.DateType(), "2024", None),
+    (T.DateType(), "2024-02-30", None),
+    (T.DateType(), "2024-01-05 later", None),
+    (T.TimestampType(), "2024-01-05T07:08:09.123456Zx", None),
+    (T.TimestampType(), "2024", None),
+    (T.TimestampType(), "2024-01-05T09:08:09+02:00", dt.datetime(2024, 1, 5, 7, 8, 9)),
+    (T.DecimalType(10, 2), "12.345", None),
+    (T.DecimalType(10, 2), "12.3400", Decimal("12.34")),
+    (T.DecimalType(10, 2), "-7", Decimal("-7.00")),
     (T.StringType(), "  Enterprise ", "  Enterprise "),
     (T.StringType(), "", None),
     (T.StringType(), "None", "None"),
