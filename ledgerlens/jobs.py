@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import build, cohorts, health_reports, history, load, operations, quality, raw_profile, reconcile
+from ledgerlens.plans import build, churn, cohorts, health_reports, history, load, migrations, operations, quality, raw_profile, recognition, reconcile
 from ledgerlens.plans import revenue_reports as rev
 from ledgerlens.plans.ledger import active_months as _active_months
 from ledgerlens.plans.ledger import shared_snapshot
-from ledgerlens.streaming import usage_rollup
+from ledgerlens.streaming import payment_alerts, usage_rollup
 from ledgerlens.warehouse import run_anew, warehouse_for
 
 Job = Callable[..., DataFrame]
@@ -162,3 +162,12 @@ quarantine_summary = _job(operations.quarantine_summary, "Rejected raw rows per
 payment_recovery = _job(operations.payment_recovery, "Failed payments later recovered, per month and method.")
 discount_cost_by_month = _job(operations.discount_cost_by_month, "Discounts granted per billing month and discount type.")
 seat_utilization = _job(operations.seat_utilization, "Seats paid for against active users per customer and month.")
+revenue_recognition = _job(recognition.revenue_recognition, "Earned and deferred revenue of every invoice per month.")
+recognized_by_month = _job(recognition.recognized_by_month, "Earned and deferred revenue per month.")
+plan_migration_matrix = _job(migrations.plan_migration_matrix, "Customers who move from one core plan to another each month.")
+addon_mrr_movement = _job(migrations.addon_mrr_movement, "The monthly revenue ledger of add-on products.")
+addon_mrr_bridge = _job(migrations.addon_mrr_bridge, "Change of add-on revenue per month and type of movement.")
+payment_failure_alerts = _job(payment_alerts.payment_failure_alerts, "Accounts whose payments keep failing, from payments as they stream in.")
+churn_signal_lift = _job(churn.churn_signal_lift, "How much more often customers churn after each warning sign.")
+churn_prediction = _job(churn.churn_prediction, "Each paying customer's probability of churning next month.")
+churn_quality = _job(churn.churn_quality, "How churn predictions did on months that are over.")

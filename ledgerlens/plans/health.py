@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import EXACT, divide_rounded, usd, utc_midnight, whole_months
-from ledgerlens.plans.ledger import core_subscriptions
+from ledgerlens.plans.ledger import core_subscriptions, horizon_month
 from ledgerlens.warehouse import Warehouse
 
 TIER_ORDER = ("critical", "high", "medium", "low", "champion")
@@ -67,13 +67,13 @@ HEALTH_COLUMNS = [
 
 
 def reference_month(wh: Warehouse) -> dt.date:
-    """R: the greatest clean usage month (even if it is not a first of month)."""
+    """R: the greatest clean usage month (even if it is not a first of month); without usage data, the ledger's last month."""
 
     full = wh.full
 
-    def compute() -> dt.date | None:
-        row = full.clean("product_usage").agg(F.max("month").alias("m")).first()
-        return row["m"] if row is not None else None
+    def compute() -> dt.date:
+        latest = full.clean("product_usage").agg(F.max("month").alias("m")).first()["m"]
+        return latest or horizon_month(full)
 
     return full.scalar("reference_month", compute)
 

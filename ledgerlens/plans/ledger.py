@@ -188,8 +188,8 @@ def ledger_rows(snapshot: DataFrame, horizon: dt.date) -> DataFrame:
     )
 
 
-def with_names(rows: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
-    """Attach company, segment, industry and plan name; dollar columns."""
+def with_names(rows: DataFrame, customers: DataFrame, plans: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Attach company, segment, industry and plan name; dollar columns. Columns named in ``keep`` stay."""
     names = customers.select("customer_id", "company_name", "segment", "industry")
     plan_names = plans.select("plan_id", "plan_name")
     joined = rows.join(names, "customer_id", "left").join(plan_names, "plan_id", "left")
@@ -210,6 +210,7 @@ def with_names(rows: DataFrame, customers: DataFrame, plans: DataFrame) -> DataF
         usd(change).alias("mrr_change_usd"),
         "movement_type",
         "seats",
+        *(keep or []),
     )
 
 

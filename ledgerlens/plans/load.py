@@ -13,10 +13,11 @@ means the annotation plan runs once.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import DUPLICATE, apply_repeated, repeated_key_sets
@@ -63,15 +64,29 @@ def ensure_loaded(wh: Warehouse) -> None:
     run_concurrently([lambda n=spec.name: load_table(wh, n) for spec in LOAD_ORDER])
 
 
-def run_concurrently(tasks, workers: int = 6) -> None:
+def run_concurrently(tasks, workers: int = 6, spark: SparkSession | None = None) -> None:
     """Run independent tasks (each submits its own Spark jobs) in threads.
 
     After the first failure no further task starts, and its error is raised.
+    With ``spark``, the jobs that the other tasks have running are cancelled too.
     """
+    tag = f"together-{uuid.uuid4().hex}"
+
+    def tagged(task):
+        if spark:
+            spark.sparkContext.addJobTag(tag)
+        try:
+            return task()
+        finally:
+            if spark:
+                spark.sparkContext.removeJobTag(tag)
+
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        done, waiting = wait([pool.submit(t) for t in tasks], return_when=FIRST_EXCEPTION)
+        done, waiting = wait([pool.submit(tagged, t) for t in tasks], return_when=FIRST_EXCEPTION)
         for future in waiting:
             future.cancel()
+        if spark and waiting:
+            spark.sparkContext.cancelJobsWithTag(tag)
         for future in done:
             future.result()
 
@@ -79,7 +94,7 @@ def run_concurrently(tasks, workers: int = 6) -> None:
 def load_raw_tables(wh: Warehouse) -> DataFrame:
     """Run the load and publish the clean tables; one row per table: rows_read, rows_loaded, rows_quarantined."""
     ensure_loaded(wh)
-    wh.publish([f"loaded/{spec.name}" for spec in LOAD_ORDER])
+    wh.publish("loaded", [spec.name for spec in LOAD_ORDER])
     parts = [
         wh.read_stored(f"loaded/{spec.name}").agg(
             F.lit(spec.name).alias("table_name"),

@@ -22,13 +22,12 @@ same rows again, which changes neither the first report nor the totals.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import utc_midnight
 from ledgerlens.sources.schemas import PRODUCT_USAGE
+from ledgerlens.streaming.exports import stream_folder, stream_path
 
 LATENESS_MONTHS = 3
 METRICS = ("sessions_count", "api_calls", "report_views")
@@ -141,15 +140,9 @@ def stream_usage_rollup(wh) -> DataFrame:
     """Stream the usage reports of a warehouse that are new since the last call into its rollup.
 
     Sink and checkpoint stay at one place for an export, so a later session
-    goes on where this one stopped. An export whose oldest file was replaced is
-    another export and starts afresh.
+    goes on where this one stopped.
     """
-    # A one-character class makes the path a glob, which the file stream source
-    # accepts for a single file as well as a folder.
-    path = f"{wh.source_dir}/[p]roduct_usage.parquet"
-    oldest = wh.raw("product_usage").agg(F.min("_metadata.file_modification_time").cast("string")).first()[0]
-    name = hashlib.sha256(f"{wh.source_dir} {oldest}".encode()).hexdigest()[:16]
-    base = f"{wh.store_dir}/streams/usage_rollup/{name}"
+    base = stream_folder(wh, "product_usage", "usage_rollup")
     with wh.lock_for("streams/usage_rollup"):
-        start_rollup_stream(wh.spark, path, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+        start_rollup_stream(wh.spark, stream_path(wh, "product_usage"), f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return rollup(wh.spark, f"{base}/sink")

@@ -11,15 +11,16 @@ attempt to write a table into a folder of its own. Nothing is overwritten or
 deleted; a table counts as stored only once its write has returned, so a write
 that breaks off can simply be tried again.
 
-A finished load or build is published: ``<store>/published`` gets a row for each
-table with the folder that holds it. Other sessions find the current tables
-there through ``published``; what a failed run wrote is never listed.
+A finished load or build is published as a version (see ``publishing``): all its
+tables become current at once, and other sessions find them through
+``published``. What a failed run wrote is never listed.
 
 The default store is a folder under the cluster's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
@@ -31,11 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.params import DEFAULT, Params
+from ledgerlens.publishing import publish, published_tables
 from ledgerlens.sources.raw import POSITION, read_raw, read_raw_with_position
 from ledgerlens.sources.schemas import TABLES
 from ledgerlens.sources.text import RECORD, SOURCE_ROW, UNREADABLE, read_csv_export
 
-PUBLISHED = "source string, table_name string, path string, published_at timestamp"
 ACCEPTED = "accepted"
 
 
@@ -141,11 +142,13 @@ class Warehouse:
         self._schemas[key] = df.schema
         return path
 
-    def publish(self, keys: list[str]) -> None:
-        """Make stored tables the current ones of these exports for all sessions."""
-        rows = [(_absolute(self.source_dir), key.split("/")[-1], self._stored[key]) for key in keys]
-        listed = self.spark.createDataFrame(rows, "source string, table_name string, path string")
-        listed.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.store_dir}/published")
+    def publish(self, kind: str, names: list[str], place: str | None = None) -> int:
+        """Make stored tables of a kind (loaded or models) current for all sessions, all at once; returns the version.
+
+        They go to the place of these exports, or to ``place``.
+        """
+        place = place or published_place(self.store_dir, self.source_dir, kind)
+        return publish(self.spark, place, {name: self._stored[f"{kind}/{name}"] for name in names})
 
     def share_loaded(self, other: "Warehouse") -> None:
         """Use ``other``'s loaded tables (same raw exports) instead of loading again.
@@ -207,18 +210,25 @@ class Warehouse:
         return self.stored_or_build(f"models/{name}", lambda: MODEL_BUILDERS[name](self))
 
 
-def published(spark: SparkSession, source_dir: str, name: str, store_dir: str | None = None) -> DataFrame:
-    """The current model or clean table ``name`` of the exports in ``source_dir``, whichever session made it."""
+def published_place(store_dir: str, source_dir: str, kind: str) -> str:
+    """Where the versions of the clean tables (``loaded``) or the ``models`` of some exports are listed."""
+    return f"{store_dir}/published/{hashlib.sha256(_absolute(source_dir).encode()).hexdigest()[:16]}/{kind}"
+
+
+def published(spark: SparkSession, source_dir: str, name: str, store_dir: str | None = None, version: int | None = None) -> DataFrame:
+    """The model or clean table ``name`` of the exports in ``source_dir``, whichever session made it.
+
+    Without a ``version`` it is the current one. Pass one to read several tables
+    of the same load or build; ``publishing.read_version`` opens all at once.
+    """
     base = (store_dir or f"{store_root(spark)}/ledgerlens").rstrip("/")
-    listed = spark.read.schema(PUBLISHED).parquet(f"{base}/published")
-    own = listed.where((F.col("source") == _absolute(source_dir)) & (F.col("table_name") == name))
-    latest = own.agg(F.max_by("path", "published_at")).first()[0]
-    if latest is None:
+    tables = published_tables(spark, published_place(base, source_dir, "loaded" if name in TABLES else "models"), version)
+    if name not in tables:
         raise LookupError(f"{name} of {source_dir} has not been published")
     if name in TABLES:
         schema = T.StructType([*TABLES[name].schema.fields, T.StructField(ACCEPTED, T.BooleanType())])
-        return spark.read.schema(schema).parquet(latest).where(F.col(ACCEPTED)).drop(ACCEPTED)
-    return spark.read.parquet(latest)
+        return spark.read.schema(schema).parquet(tables[name]).where(F.col(ACCEPTED)).drop(ACCEPTED)
+    return spark.read.parquet(tables[name])
 
 
 _WAREHOUSES: dict[tuple[int, str, str], Warehouse] = {}
