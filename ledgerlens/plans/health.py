@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import EXACT, divide_rounded, usd, utc_midnight, whole_months
-from ledgerlens.plans.ledger import core_subscriptions, horizon_month
+from ledgerlens.plans.ledger import core_subscriptions, horizon_month, latest_active
 from ledgerlens.warehouse import Warehouse
 
 TIER_ORDER = ("critical", "high", "medium", "low", "champion")
@@ -207,17 +207,6 @@ def scored(inputs: DataFrame) -> DataFrame:
 def build_customer_health_scores(wh: Warehouse) -> DataFrame:
     R = reference_month(wh)
     core = core_subscriptions(wh)
-    latest_active = (
-        core.where(F.col("status") == "active")
-        .groupBy("customer_id")
-        .agg(
-            F.max_by(
-                F.struct("plan_id", "billing_interval", "mrr_cents"),
-                F.struct("started_at", "subscription_id"),
-            ).alias("s")
-        )
-        .select("customer_id", "s.plan_id", "s.billing_interval", "s.mrr_cents")
-    )
     r = F.lit(R)
     first_start = core.groupBy("customer_id").agg(F.min("started_at").alias("first_start"))
     usage = wh.clean("product_usage").where(F.col("month") > F.add_months(r, -6))
@@ -227,7 +216,7 @@ def build_customer_health_scores(wh: Warehouse) -> DataFrame:
     since = utc_midnight(F.lit(R - dt.timedelta(days=90)))
     tickets = wh.clean("support_tickets").where(F.col("opened_at") > since)
     inputs = (
-        latest_active.join(first_start, "customer_id", "left")
+        latest_active(core).join(first_start, "customer_id", "left")
         .join(usage_sums(usage, recent, prior, ["customer_id"]), "customer_id", "left")
         .join(invoice_counts(invoices, ["customer_id"]), "customer_id", "left")
         .join(ticket_counts(tickets, ["customer_id"]), "customer_id", "left")

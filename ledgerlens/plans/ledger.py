@@ -96,15 +96,27 @@ def active_months(wh: Warehouse) -> DataFrame:
     )
 
 
-def snapshot_of(months: DataFrame) -> DataFrame:
-    """Per (customer, month): the covering subscription with the latest start (the greater id on a tie).
+def start_order() -> Column:
+    """Subscriptions by start, then id, as one number.
 
-    Start and id are ordered as one number, which Spark can aggregate by hash;
-    a struct would make it sort all rows.
+    Spark can aggregate it by hash; a struct would make it sort all rows.
     """
     start = F.unix_date("started_at").cast("decimal(10,0)") * F.lit(Decimal(10**20))
-    latest = start + F.col("subscription_id").cast("decimal(20,0)")
-    chosen = [F.max_by(c, latest).alias(c) for c in ("subscription_id", "plan_id", "mrr_cents", "seats")]
+    return start + F.col("subscription_id").cast("decimal(20,0)")
+
+
+def latest_active(subscriptions: DataFrame) -> DataFrame:
+    """The latest active subscription of each customer: customer_id, plan_id, billing_interval, mrr_cents."""
+    annual = F.col("billing_interval") == "annual"
+    chosen = [F.max_by(c, start_order()).alias(name) for name, c in (("plan_id", F.col("plan_id")), ("mrr_cents", F.col("mrr_cents")), ("annual", annual))]
+    latest = subscriptions.where(F.col("status") == "active").groupBy("customer_id").agg(*chosen)
+    # Clean subscriptions are billed by the month or by the year.
+    return latest.select("customer_id", "plan_id", F.when(F.col("annual"), "annual").otherwise("monthly").alias("billing_interval"), "mrr_cents")
+
+
+def snapshot_of(months: DataFrame) -> DataFrame:
+    """Per (customer, month): the covering subscription with the latest start (the greater id on a tie)."""
+    chosen = [F.max_by(c, start_order()).alias(c) for c in ("subscription_id", "plan_id", "mrr_cents", "seats")]
     return months.groupBy("customer_id", "month").agg(*chosen, F.count(F.lit(1)).alias("covering"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_start, truncating_div, usd, whole_months
 from ledgerlens.operators.sequence import sequenced
+from ledgerlens.plans.ledger import latest_active
 from ledgerlens.warehouse import Warehouse
 
 
@@ -27,25 +28,14 @@ def build_customer_overview(wh: Warehouse) -> DataFrame:
     subs = wh.clean("subscriptions")
     plans = wh.clean("plans").select("plan_id", "plan_name")
     current = (
-        subs.where(
-            (F.col("product_id") == wh.params.core_product_id) & (F.col("status") == "active")
-        )
-        .groupBy("customer_id")
-        .agg(
-            F.max_by(
-                F.struct("plan_id", "billing_interval", "mrr_cents"),
-                F.struct("started_at", "subscription_id"),
-            ).alias("s")
-        )
+        latest_active(subs.where(F.col("product_id") == wh.params.core_product_id))
+        .join(plans, "plan_id", "left")
         .select(
             "customer_id",
-            F.col("s.plan_id").alias("plan_id"),
-            F.col("s.billing_interval").alias("current_billing_interval"),
-            F.col("s.mrr_cents").alias("current_mrr_cents"),
+            F.col("plan_name").alias("current_plan"),
+            F.col("billing_interval").alias("current_billing_interval"),
+            F.col("mrr_cents").alias("current_mrr_cents"),
         )
-        .join(plans, "plan_id", "left")
-        .withColumnRenamed("plan_name", "current_plan")
-        .drop("plan_id")
     )
     history = subs.groupBy("customer_id").agg(
         month_start(F.min("started_at")).alias("first_subscription_month"),

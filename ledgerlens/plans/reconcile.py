@@ -12,15 +12,16 @@ and its optional discount:
 * total: stored subtotal − stored discount + stored tax.
 
 Invoices of a subscription are numbered 0, 1, ... by billing period start (ties
-by invoice id) with a window per subscription; a subscription has one invoice
-per billing period, so a window partition is bounded by the number of periods.
+by invoice id) from a global sort, so that a subscription with very many invoices
+is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.sequence import sequenced
 from ledgerlens.warehouse import Warehouse
 
 
@@ -33,14 +34,13 @@ def invoice_reconcile(wh: Warehouse) -> DataFrame:
     discounts = wh.clean("discounts").select(
         "discount_id", "discount_type", "discount_value", "duration", "duration_months"
     )
-    w = Window.partitionBy("subscription_id").orderBy("billing_period_start", "invoice_id")
+    invoices = wh.clean("invoices").select(
+        "invoice_id", "subscription_id", "billing_period_start",
+        "subtotal_cents", "discount_amount_cents", "tax_cents", "total_cents",
+    )
     inv = (
-        wh.clean("invoices")
-        .select(
-            "invoice_id", "subscription_id", "billing_period_start",
-            "subtotal_cents", "discount_amount_cents", "tax_cents", "total_cents",
-        )
-        .withColumn("n", F.row_number().over(w) - 1)
+        sequenced(invoices, ["subscription_id"], ["billing_period_start", "invoice_id"], rank="place")
+        .withColumn("n", F.col("place") - 1)
         .join(subs, "subscription_id")
         .join(plans, "plan_id", "left")
         .join(discounts, "discount_id", "left")

@@ -26,13 +26,14 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.params import DEFAULT, Params
-from ledgerlens.publishing import publish, published_tables
+from ledgerlens.publishing import STORED_MONTH, Part, publish, published_tables, read_parts
 from ledgerlens.sources.raw import POSITION, read_raw, read_raw_with_position
 from ledgerlens.sources.schemas import TABLES
 from ledgerlens.sources.text import RECORD, SOURCE_ROW, UNREADABLE, read_csv_export
@@ -85,8 +86,7 @@ class Warehouse:
         self.run_id = uuid.uuid4().hex[:12]
         self.store_dir = base.rstrip("/")
         self.run_dir = f"{self.store_dir}/{self.run_id}"
-        self._stored: dict[str, str] = {}
-        self._schemas: dict[str, object] = {}
+        self._stored: dict[str, tuple[Part, ...]] = {}
         self._scalars: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._locks_guard = threading.Lock()
@@ -131,16 +131,40 @@ class Warehouse:
     def is_stored(self, key: str) -> bool:
         return key in self._stored
 
-    def store(self, key: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the stored table ``key`` of this run (never overwrites)."""
+    def store(self, key: str, df: DataFrame, partition_by: list[str] | None = None, by_month: str | None = None) -> str:
+        """Write ``df`` as the stored table ``key`` of this run (never overwrites).
+
+        ``by_month`` names a date column; each of its months gets files of its own,
+        which a refresh can replace (see ``replace_months``).
+        """
+        part = self._write(key, df, partition_by, by_month)
+        self._stored[key] = (part,)
+        return part.path
+
+    def _write(self, key: str, df: DataFrame, partition_by: list[str] | None, by_month: str | None) -> Part:
         path = f"{self.path(key)}/{uuid.uuid4().hex[:8]}"
+        schema = df.schema
+        if by_month:
+            partition_by = [STORED_MONTH]
+            df = df.withColumn(STORED_MONTH, stored_month(by_month)).hint("rebalance", STORED_MONTH)
+            schema = T.StructType([*schema.fields, T.StructField(STORED_MONTH, T.StringType())])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._stored[key] = path
-        self._schemas[key] = df.schema
-        return path
+        return Part(path, schema.json())
+
+    def replace_months(self, key: str, before: "Warehouse", rows: DataFrame, by_month: str, months: list[str]) -> None:
+        """Store table ``key`` as that of an earlier run, with ``rows`` for ``months``; other months keep their files."""
+        parts = before.parts(key)
+        if months:
+            kept = tuple(replace(part, replaced=tuple(sorted({*part.replaced, *months}))) for part in parts)
+            parts = (*kept, self._write(key, rows, None, by_month))
+        self._stored[key] = parts
+
+    def parts(self, key: str) -> tuple[Part, ...]:
+        """The folders that hold the stored table ``key``."""
+        return self._stored[key]
 
     def publish(self, kind: str, names: list[str], place: str | None = None) -> int:
         """Make stored tables of a kind (loaded or models) current for all sessions, all at once; returns the version.
@@ -158,15 +182,14 @@ class Warehouse:
         for key in list(other._stored):
             if key.startswith("loaded/"):
                 self._stored[key] = other._stored[key]
-                self._schemas[key] = other._schemas[key]
 
     def read_stored(self, key: str) -> DataFrame:
-        return self.spark.read.schema(self._schemas[key]).parquet(self._stored[key])
+        return read_parts(self.spark, self._stored[key])
 
-    def stored_or_build(self, key: str, build: Callable[[], DataFrame], partition_by=None) -> DataFrame:
+    def stored_or_build(self, key: str, build: Callable[[], DataFrame], partition_by=None, by_month: str | None = None) -> DataFrame:
         with self.lock_for(key):
             if key not in self._stored:
-                self.store(key, build(), partition_by)
+                self.store(key, build(), partition_by, by_month)
         return self.read_stored(key)
 
     def scalar(self, key: str, compute: Callable[[], object]) -> object:
@@ -205,9 +228,14 @@ class Warehouse:
     # --------------------------------------------------------------- models
     def model(self, name: str) -> DataFrame:
         """Stored model ``name`` of this run, built (with its inputs) on first use."""
-        from ledgerlens.plans.models import MODEL_BUILDERS
+        from ledgerlens.plans.models import BY_MONTH, MODEL_BUILDERS
+
+        return self.stored_or_build(f"models/{name}", lambda: MODEL_BUILDERS[name](self), by_month=BY_MONTH.get(name))
+
 
-        return self.stored_or_build(f"models/{name}", lambda: MODEL_BUILDERS[name](self))
+def stored_month(column: str) -> Column:
+    """The month of a date as text, as tables stored by month have it."""
+    return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("none"))
 
 
 def published_place(store_dir: str, source_dir: str, kind: str) -> str:
@@ -225,10 +253,8 @@ def published(spark: SparkSession, source_dir: str, name: str, store_dir: str |
     tables = published_tables(spark, published_place(base, source_dir, "loaded" if name in TABLES else "models"), version)
     if name not in tables:
         raise LookupError(f"{name} of {source_dir} has not been published")
-    if name in TABLES:
-        schema = T.StructType([*TABLES[name].schema.fields, T.StructField(ACCEPTED, T.BooleanType())])
-        return spark.read.schema(schema).parquet(tables[name]).where(F.col(ACCEPTED)).drop(ACCEPTED)
-    return spark.read.parquet(tables[name])
+    found = read_parts(spark, tables[name])
+    return found.where(F.col(ACCEPTED)).select(*TABLES[name].column_names) if name in TABLES else found
 
 
 _WAREHOUSES: dict[tuple[int, str, str], Warehouse] = {}

@@ -7,7 +7,7 @@ import pytest
 from ledgerlens import jobs
 from ledgerlens.plans import models
 from ledgerlens.plans.build import ModelBuildError, build_all
-from ledgerlens.publishing import publish, published_row_counts, published_tables, read_version, versions
+from ledgerlens.publishing import Part, publish, published_row_counts, published_tables, read_version, versions
 from ledgerlens.warehouse import Warehouse, published
 from tests.builders import write_source
 
@@ -20,8 +20,8 @@ def test_versions_switch_at_once_and_never_change(spark, tmp_path):
     folders = {}
     for n in (1, 2, 4):
         for name in "ab":
-            folders[name, n] = str(tmp_path / f"{name}{n}")
-            spark.range(n).write.parquet(folders[name, n])
+            folders[name, n] = (Part(str(tmp_path / f"{name}{n}"), spark.range(n).schema.json()),)
+            spark.range(n).write.parquet(folders[name, n][0].path)
     assert publish(spark, place, {name: folders[name, 1] for name in "ab"}) == 1
     opened = read_version(spark, place)
     # A publication that broke off left a folder without a list.

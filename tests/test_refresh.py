@@ -51,3 +51,22 @@ def test_refresh_equals_full_build(spark):
     build_all(full).collect()
     for name in MODEL_ORDER:
         assert rows_different(new.model(name), full.model(name)).first()["rows_different"] == 0, name
+
+
+def test_untouched_months_keep_their_files(spark):
+    old = Warehouse(spark, write_source(spark, _tables(False)))
+    build_all(old)
+    new = Warehouse(spark, write_source(spark, _tables(True)))
+    refresh_models(old, new)
+    # Customer 3 pays more from August on; the only new invoice is of December.
+    for name, replaced in (("mrr_movement_report", {f"2024-{month:02}" for month in (8, 9)}), ("invoice_details", {"2024-12"})):
+        first, second = new.parts(f"models/{name}")
+        assert first.path == old.parts(f"models/{name}")[0].path and set(first.replaced) == replaced
+        assert {row[0] for row in spark.read.parquet(second.path).select("stored_month").distinct().collect()} == replaced
+    # Nothing new: every month keeps its files.
+    again = Warehouse(spark, new.source_dir)
+    refresh_models(new, again)
+    assert again.parts("models/mrr_movement_report") == new.parts("models/mrr_movement_report")
+    wh = Warehouse(spark, new.source_dir)
+    assert rows_different(again.model("mrr_movement_report"), wh.model("mrr_movement_report")).first()[0] == 0
+    assert again.model("mrr_movement_report").columns == wh.model("mrr_movement_report").columns
