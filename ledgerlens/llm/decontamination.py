@@ -7,21 +7,27 @@ words (or covers a whole item that is shorter), the words are marked.
 
 Words are runs of letters A-Z, digits and non-ASCII characters, compared
 without the case of A-Z.
+
+A large benchmark is dealt into parts with an automaton each. They are taken one
+after the other, so neither the driver nor a task ever holds more than one part.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from ledgerlens.llm.common import stored
+
 WINDOW = 10
-#: Items go into one automaton up to about this many words; more items make more automata.
-WORDS_PER_AUTOMATON = 1_000_000
+#: Items go into one automaton up to about this many words (some 100 MB in each task); more items make more automata.
+WORDS_PER_AUTOMATON = 200_000
 #: Documents are read in slices of about this many characters, so that memory stays bounded.
 SLICE = 1 << 20
 
@@ -169,7 +175,7 @@ class Automaton:
 
 
 def benchmark_parts(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", words_per_part: int = WORDS_PER_AUTOMATON) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The items with their words, in parts small enough for one automaton each."""
+    """The items with their words, in parts small enough for one automaton each; a part is read when it is asked for."""
     items = benchmark.where(F.col(text).isNotNull()).select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = 1 + size // (6 * words_per_part)
@@ -240,16 +246,24 @@ def merged(runs: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.list_(pa.int32())))
 
 
-def contamination(text: Column, benchmark: DataFrame, window: int = WINDOW, words_per_part: int = WORDS_PER_AUTOMATON) -> Column:
-    """struct(n_words, runs, items) for a text against a whole benchmark table (see ``marked``)."""
-    found = [marked(text, part, window) for part in benchmark_parts(benchmark, words_per_part=words_per_part)]
-    if len(found) == 1:
-        return found[0]
-    return F.struct(
-        found[0]["n_words"].alias("n_words"),
-        merged(F.flatten(F.array(*[f["runs"] for f in found]))).alias("runs"),
-        F.array_distinct(F.flatten(F.array(*[f["items"] for f in found]))).alias("items"),
-    )
+def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, words_per_part: int = WORDS_PER_AUTOMATON) -> DataFrame:
+    """Each row of ``docs`` as struct ``row``, and ``found``: struct(n_words, runs, items) of its text against the whole benchmark (see ``marked``)."""
+    parts = benchmark_parts(benchmark, words_per_part=words_per_part)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return docs.select(F.struct("*").alias("row"), marked(docs[text], first, window).alias("found"))
+    # What a part finds depends on the text alone, and few texts have anything of it.
+    texts = docs.where(F.length(text) > 0).select(F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    hits = None
+    for part in chain((first, second), parts):
+        found = texts.select("version", marked(texts["text"], part, window).alias("found")).where(F.size("found.runs") > 0)
+        own = stored(docs.sparkSession, found.dropDuplicates(["version"]))
+        hits = own if hits is None else hits.union(own)
+    runs, items = F.flatten(F.collect_list("found.runs")), F.flatten(F.collect_list("found.items"))
+    of_text = hits.groupBy("version").agg(runs.alias("runs"), F.array_distinct(items).alias("items")).select("version", merged("runs").alias("runs"), "items")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("version"), F.coalesce(F.regexp_count(text, F.lit(_WORD.pattern)), F.lit(0)).cast("bigint").alias("n_words"))
+    none = lambda name, kind: F.coalesce(name, F.array().cast(kind)).alias(name)
+    return rows.join(of_text, "version", "left").select("row", F.struct("n_words", none("runs", "array<array<int>>"), none("items", "array<string>")).alias("found"))
 
 
 def n_marked(runs: Column) -> Column:
@@ -271,7 +285,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     ``max_coverage`` of the words is marked goes as a whole. All other
     documents, also those without text, and all other columns stay as they are.
     """
-    row = docs.select(F.struct("*").alias("row"), contamination(docs[text], benchmark, window).alias("found"))
+    row = contamination(docs, benchmark, text, window)
     kept = row.where(n_marked(F.col("found.runs")) <= max_coverage * F.col("found.n_words"))
     clean = F.when(F.size("found.runs") > 0, without_runs(F.col("row")[text], F.col("found.runs"))).otherwise(F.col("row")[text])
     return kept.select(*[(clean if name == text else F.col("row")[name]).alias(name) for name in docs.columns])

@@ -62,7 +62,7 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document is in the benchmark, and a digest of the items found."""
     docs = read_table(spark, source_dir, "documents")
-    found = docs.select("doc_id", decontamination.contamination(docs["text"], read_table(spark, source_dir, "benchmark")).alias("found"))
+    found = decontamination.contamination(docs.select("doc_id", "text"), read_table(spark, source_dir, "benchmark")).select("row.doc_id", "found")
     counted = found.select("doc_id", "found.n_words", decontamination.n_marked(F.col("found.runs")).alias("n_hit"), F.array_sort("found.items").alias("items"))
     return counted.select(
         "doc_id",

@@ -107,13 +107,18 @@ def test_automaton_against_every_window():
         assert (n, {k for first, end in runs for k in range(first, end)}, found) == (len(doc), hit, names)
 
 
+def decontaminated_words(runs):
+    return sum(run[1] - run[0] for run in runs)
+
+
 @pytest.mark.parametrize("words_per_part", [1_000_000, 2])
 def test_decontaminated(spark, words_per_part):
     item = "One two, three four five six seven eight nine ten eleven"
     bench = spark.createDataFrame([(1, item), (2, "tiny item"), (3, None), (3, item), (None, "seven eight")], "item_id long, text string")
     docs = made(spark, [f"so it began: {item.upper()}! and then much more was said about it all in the end", item, "a TINY\nitem in many other words", None, "", "clean text"])
-    found = docs.select("doc_id", decontamination.contamination(docs["text"], bench, words_per_part=words_per_part).alias("hits")).orderBy("doc_id").collect()
-    assert [sorted(r.hits["items"]) for r in found] == [["1", "3"], ["1", "3"], ["2"], [], [], []]
+    found = decontamination.contamination(docs, bench, words_per_part=words_per_part).orderBy("row.doc_id").collect()
+    assert [sorted(r.found["items"]) for r in found] == [["1", "3"], ["1", "3"], ["2"], [], [], []]
+    assert [(r.found["n_words"], decontaminated_words(r.found["runs"])) for r in found] == [(26, 11), (11, 11), (7, 2), (0, 0), (0, 0), (2, 0)]
     kept = {r.doc_id: r.text for r in decontamination.decontaminated(docs, bench).collect()}
     assert kept == {0: "so it began: ! and then much more was said about it all in the end", 2: "a  in many other words", 3: None, 4: "", 5: "clean text"}
 
