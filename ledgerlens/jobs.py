@@ -18,7 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import build, churn, cohorts, health_reports, history, load, migrations, operations, quality, raw_profile, recognition, reconcile
+from ledgerlens.plans import build, channels, churn, cohorts, customer_history as customers, forecast, health_reports, history, leakage, load, migrations, operations
+from ledgerlens.plans import quality, raw_profile, receivables, recognition, reconcile
 from ledgerlens.plans import revenue_reports as rev
 from ledgerlens.plans.ledger import active_months as _active_months
 from ledgerlens.plans.ledger import shared_snapshot
@@ -171,3 +172,10 @@ payment_failure_alerts = _job(payment_alerts.payment_failure_alerts, "Accounts w
 churn_signal_lift = _job(churn.churn_signal_lift, "How much more often customers churn after each warning sign.")
 churn_prediction = _job(churn.churn_prediction, "Each paying customer's probability of churning next month.")
 churn_quality = _job(churn.churn_quality, "How churn predictions did on months that are over.")
+receivables_aging = _job(receivables.receivables_aging, "What each customer owes at every month's end, by how long it is overdue.")
+revenue_leakage = _job(leakage.revenue_leakage, "Periods never invoiced, invoices after cancellation and charges missing from invoices.")
+leakage_summary = _job(leakage.leakage_summary, "Billing issues per kind and month, with the dollars at stake.")
+paid_value_by_channel = _job(channels.paid_value_by_channel, "What customers of each acquisition channel have paid per month since signup.")
+customer_history = _job(customers.customer_history, "Every state of each customer record with the time it was valid.")
+mrr_forecast = _job(forecast.mrr_forecast, "Expected revenue of the coming year per segment, and how last year's forecast did.")
+forecast_error = _job(forecast.forecast_error, "Mean error of last year's revenue forecast per segment.")
