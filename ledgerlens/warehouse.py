@@ -183,6 +183,10 @@ class Warehouse:
             if key.startswith("loaded/"):
                 self._stored[key] = other._stored[key]
 
+    def use_loaded(self, tables: dict[str, tuple[Part, ...]]) -> None:
+        """Use tables that were loaded elsewhere, such as those of several deliveries."""
+        self._stored |= {f"loaded/{name}": parts for name, parts in tables.items()}
+
     def read_stored(self, key: str) -> DataFrame:
         return read_parts(self.spark, self._stored[key])
 
