@@ -69,7 +69,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     if min_lines == 1:
         return places.where(chosen)
     short_texts = _places(docs.where(F.size(_lines("text")) < min_lines), min_lines - 1).where(chosen).select("fingerprint").distinct()
-    return places.where(chosen).unionByName(places.where(~chosen).join(short_texts, "fingerprint", "left_semi"))
+    return places.where(chosen).unionByName(places.where(~chosen).join(stored(docs.sparkSession, short_texts), "fingerprint", "left_semi"))
 
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
