@@ -19,10 +19,9 @@ from __future__ import annotations
 
 import threading
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import join_measured, measure
@@ -37,6 +36,7 @@ LOG = "deliveries"
 ORPHAN = "orphan"
 #: Whether a row came with this delivery; rows that waited come first in stored order.
 CAME_NOW = "_came_now"
+WAITS = "waits"
 
 
 def _waiting(name: str) -> str:
@@ -57,6 +57,15 @@ class _Delivery:
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return Part(path, rows.schema.json())
 
+    def write_apart(self, name: str, rows: DataFrame, waits: Column) -> tuple[Part, Part]:
+        """Write the settled and the waiting rows in one pass, into a folder each."""
+        whole = self.write(name, rows.withColumn(WAITS, waits), WAITS, ACCEPTED)
+        parts = tuple(Part(f"{whole.path}/{WAITS}={value}", rows.schema.json()) for value in ("false", "true"))
+        for part in parts:
+            # The folder is missing if no row went there.
+            self.spark.createDataFrame([], rows.schema).write.mode("append").partitionBy(ACCEPTED).parquet(part.path)
+        return parts
+
     def settled_before(self, name: str) -> tuple[Part, ...]:
         """Parts with the rows that earlier deliveries loaded or rejected for good."""
         waiting = self.before.get(_waiting(name), ())
@@ -105,8 +114,7 @@ class _Delivery:
             rows = rows.select(*spec.column_names, reason.alias(REASON)).withColumn(ACCEPTED, F.col(REASON).isNull())
             waits = F.coalesce(F.col(REASON) == ORPHAN, F.lit(False))
             try:
-                with ThreadPoolExecutor(max_workers=2) as pool:
-                    settled, waiting = pool.map(lambda part: self.write(part[0], rows.where(part[1]), ACCEPTED), [(name, ~waits), (_waiting(name), waits)])
+                settled, waiting = self.write_apart(name, rows, waits)
             finally:
                 for side in sides:
                     side.unpersist()
