@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerlens import jobs
 from ledgerlens.operators.quarantine import annotate
+from ledgerlens.operators.sequence import sequenced
+from ledgerlens.plans.profiles import build_invoice_details
 from ledgerlens.sources.schemas import TABLES
 from ledgerlens.warehouse import Warehouse, warehouse_for
 from tests.builders import write_source
@@ -34,3 +38,13 @@ def test_segments_of_subscriptions_are_shuffled(spark):
     found = jobs.active_mrr_by_segment(spark, source(spark))
     assert "BroadcastHashJoin" not in plan(found)
     assert sum(r.active_subs for r in found.collect()) == 2
+
+
+def test_ranked_rows_and_invoices_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(k % 3, k) for k in range(9)], "g long, v long")
+    ranked = sequenced(rows, ["g"], [F.col("v")], previous={"v": "before"})
+    assert "BroadcastHashJoin" not in plan(ranked)
+    assert {(r.v, r.row_number, r.before) for r in ranked.collect()} == {(k, k // 3 + 1, k - 3 if k > 2 else None) for k in range(9)}
+    wh = warehouse_for(spark, source(spark))
+    # Only the plans, whose number does not grow with the data.
+    assert plan(build_invoice_details(wh)).count("BroadcastHashJoin") == 1
