@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.sources.schemas import TABLES
+from ledgerlens.sources.text import number_rows
 from ledgerlens.warehouse import published, warehouse_for
 from tests.builders import write_source
 
@@ -68,3 +70,18 @@ def test_other_columns_end_the_load(spark, tmp_path):
     (tmp_path / "a" / "customers.csv" / "part-0.csv").write_text(f"{swapped}\n{customer(1)}\n")
     with pytest.raises(Exception, match="(?i)header"):
         jobs.load_csv_exports(spark, folder).collect()
+
+
+def test_rows_of_a_file_are_numbered_where_they_are(spark, tmp_path):
+    for name, first in (("a", 0), ("b", 50)):
+        spark.range(first, first + 50, 1, 1).write.parquet(str(tmp_path / "rows" / f"part={name}"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).select("id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    numbered = number_rows(rows, "file", "place")
+    # Shuffled by file, a large file would be read by one task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in number_rows(rows, "file", "place")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert all(r.id == r.source_row for r in numbered.collect())
