@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.sources.schemas import TABLES
-from ledgerlens.sources.text import number_rows
+from ledgerlens.sources.text import number_rows, typed_from_text
 from ledgerlens.warehouse import published, warehouse_for
 from tests.builders import write_source
 
@@ -85,3 +85,11 @@ def test_rows_of_a_file_are_numbered_where_they_are(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert all(r.id == r.source_row for r in numbered.collect())
+
+
+def test_each_value_is_coerced_once(spark):
+    spec = TABLES["products"]
+    text = spark.range(1).select(*[F.col("id").cast("string").alias(name) for name in spec.column_names])
+    plan = typed_from_text(text, spec)._jdf.queryExecution().optimizedPlan().toString()
+    # Products have one column of whole numbers.
+    assert plan.count("[+-]?") == 1
