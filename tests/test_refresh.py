@@ -1,6 +1,9 @@
 """A refresh after new raw rows equals a full rebuild, recomputing only what changed."""
 
 import datetime as dt
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from ledgerlens.plans.models import MODEL_ORDER
 from ledgerlens.plans.build import build_all
@@ -70,3 +73,14 @@ def test_untouched_months_keep_their_files(spark):
     wh = Warehouse(spark, new.source_dir)
     assert rows_different(again.model("mrr_movement_report"), wh.model("mrr_movement_report")).first()[0] == 0
     assert again.model("mrr_movement_report").columns == wh.model("mrr_movement_report").columns
+
+
+def test_a_whole_table_is_written_where_its_rows_are(spark, tmp_path):
+    months = spark.range(12).select("id", F.add_months(F.lit(D(2024, 1, 1)), F.col("id").cast("int")).alias("month")).coalesce(1)
+    wh = Warehouse(spark, str(tmp_path), store_dir=str(tmp_path / "store"))
+    path = wh.store("models/a", months, by_month="month")
+    # One task wrote one file: no shuffle brought the rows of each month together.
+    assert len(list(Path(path).rglob("*.parquet"))) == 1
+    later = Warehouse(spark, str(tmp_path), store_dir=str(tmp_path / "store"))
+    later.replace_months("models/a", wh, months.where("id = 3").withColumn("id", F.lit(99).cast("long")), "month", ["2024-04"])
+    assert sorted(r.id for r in later.read_stored("models/a").collect()) == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 99]
